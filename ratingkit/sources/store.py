@@ -84,6 +84,11 @@ class VersionedTable:
         record = [(version, tag, paths, _dt.datetime.now(_dt.timezone.utc).isoformat())]
         self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
 
+    def commit_paths(self, paths: list[str], tag: str | None = None) -> None:
+        """Commit data folders written elsewhere (missing folders count as empty)."""
+        tag = tag or uuid.uuid4().hex[:16]
+        self._commit(tag, [p for p in paths if path_exists(self.spark, p)])
+
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit ``df`` as the whole new version."""
         tag = tag or uuid.uuid4().hex[:16]
@@ -101,6 +106,15 @@ class VersionedTable:
         self.replace(self.spark.createDataFrame([], self.schema), tag)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder or file can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 class RatingStore:
     """The ratings, recommendations and quarantine tables of one deployment."""
 
@@ -125,6 +139,13 @@ class RatingStore:
     def quarantine(self) -> DataFrame:
         return self.quarantine_table.read()
 
+    def adopt(self, ratings_path: str | None = None, recommendations_path: str | None = None) -> None:
+        """Start the tables from existing Parquet data, without copying it."""
+        if ratings_path is not None:
+            self.ratings_table.commit_paths([ratings_path], "adopted")
+        if recommendations_path is not None:
+            self.recommendations_table.commit_paths([recommendations_path], "adopted")
+
     def reset(self) -> None:
         """Empty both tables, creating them if absent; idempotent."""
         self.ratings_table.clear()
