@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.schemas import GENRES
@@ -59,15 +59,14 @@ class Decoded:
     value: Column           # the parsed VARIANT, NULL when not valid JSON
     is_object: Column       # true when the text is one JSON object
     fields: dict[str, Column]
+    present: dict[str, Column]  # the key is there, possibly with an explicit null
     field_ok: Column        # every declared field is absent, null or well typed
     keys: Column            # top-level key names (array<string>)
 
 
-def _field_value(v: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(typed value, ok) of one declared field of a parsed object."""
-    field = F.variant_get(v, f"$.{name}", "variant")
+def _field_value(field: Column, kind_of: Column, kind: str) -> tuple[Column, Column]:
+    """(typed value, ok) of one declared field, given its VARIANT and JSON type."""
     present = field.isNotNull() & ~F.is_variant_null(field)
-    kind_of = F.schema_of_variant(field)
     if kind in ("int", "bigint"):
         as_number = F.when(kind_of.isin(*_INT_TYPES), F.try_variant_get(field, "$", "bigint"))
         quoted = F.when(kind_of == "STRING", F.try_variant_get(field, "$", "string"))
@@ -94,17 +93,34 @@ def _field_value(v: Column, name: str, kind: str) -> tuple[Column, Column]:
     return F.when(present, value), ok
 
 
-def decode_object(text: Column, declared: tuple[tuple[str, str], ...]) -> Decoded:
-    """Parse JSON text against declared ``(name, kind)`` fields."""
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def with_decoded(
+    df: DataFrame, text: Column, declared: tuple[tuple[str, str], ...], prefix: str = "_j"
+) -> tuple[DataFrame, Decoded]:
+    """Add the parsed object and its declared fields as columns of ``df``.
+
+    The VARIANT and each field are computed once as columns and the returned
+    expressions refer to them, so the parse is not repeated per use and the
+    generated code stays small. Drop columns starting with ``prefix`` after
+    use.
+    """
+    v_name = f"{prefix}v"
+    df = df.withColumn(v_name, F.try_parse_json(text)).withColumn(f"{prefix}keys", F.json_object_keys(text))
+    v = F.col(v_name)
+    df = df.withColumn(f"{prefix}type", F.schema_of_variant(v))
+    for name, _ in declared:
+        df = df.withColumn(f"{prefix}f_{name}", F.variant_get(v, f"$.{name}", "variant"))
+    df = df.select("*", *[F.schema_of_variant(F.col(f"{prefix}f_{n}")).alias(f"{prefix}t_{n}") for n, _ in declared])
+    is_object = F.coalesce(F.col(f"{prefix}type").startswith("OBJECT"), F.lit(False))
     fields: dict[str, Column] = {}
+    present: dict[str, Column] = {}
     ok: Column = F.lit(True)
     for name, kind in declared:
-        value, field_ok = _field_value(v, name, kind)
+        field = F.col(f"{prefix}f_{name}")
+        value, field_ok = _field_value(field, F.col(f"{prefix}t_{name}"), kind)
         fields[name] = value
+        present[name] = field.isNotNull()
         ok = ok & field_ok
-    return Decoded(v, is_object, fields, ok, F.json_object_keys(text))
+    return df, Decoded(v, is_object, fields, present, ok, F.col(f"{prefix}keys"))
 
 
 def has_undeclared(keys: Column, declared: tuple[tuple[str, str], ...]) -> Column:
