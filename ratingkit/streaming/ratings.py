@@ -92,12 +92,17 @@ def ingested_ratings(spark: SparkSession, sink: str) -> DataFrame:
     rows = _read_or_empty(spark, f"{sink}/batches", "batch_id BIGINT, malformed BOOLEAN")
     if "index" not in rows.columns:
         return spark.createDataFrame([], schemas.RATING)
-    return schemas.conform(rows.where(~F.col("malformed")), schemas.RATING)
+    return schemas.conform(rows.where(~_is_malformed()), schemas.RATING)
 
 
 def ingested_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     rows = spark.read.parquet(f"{sink}/batches")
-    return rows.where(F.col("malformed")).select("path", "line", "index", "value", "reason")
+    return rows.where(_is_malformed()).select("path", "line", "index", "value", "reason")
+
+
+def _is_malformed():
+    # Partition discovery may type the folder value as a string or a boolean.
+    return F.col("malformed").cast("string") == F.lit("true")
 
 
 def _well_formed(lines: DataFrame) -> DataFrame:
