@@ -14,7 +14,7 @@ ASCII white space. Parsing is strict and JVM-side (regular expressions and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space as a regex character class: space, tab, LF, VT, FF, CR.
@@ -27,28 +27,39 @@ REASONS = ("blank", "leading_whitespace", "too_few_fields", "not_integer", "out_
 _FIELD_TYPES = (("userid", "int"), ("itemid", "int"), ("rating", "int"), ("timestamp", "bigint"))
 
 
-def parse_line(value: Column) -> Column:
-    """A struct ``(userid, itemid, rating, timestamp, reason)`` for one line.
+def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``userid, itemid, rating, timestamp`` and ``reason`` parsed from ``value``.
 
     ``reason`` is null for a well-formed line; otherwise it names the first
-    rule broken and the four fields are null.
+    rule broken and the four fields are null. Each step (trim, split,
+    tokens, casts) is its own column so it is computed once per row.
     """
-    trimmed = F.regexp_replace(value, WHITESPACE_CLASS + "+$", "")
-    parts = F.split(trimmed, WHITESPACE_CLASS + "+")
-    tokens = [F.get(parts, i) for i in range(4)]
-    casts = [tok.try_cast(t) for tok, (_, t) in zip(tokens, _FIELD_TYPES)]
-    all_integer = None
-    for tok in tokens:
-        ok = tok.rlike(INTEGER_TOKEN)
-        all_integer = ok if all_integer is None else all_integer & ok
-    in_range = casts[0].isNotNull() & casts[1].isNotNull() & casts[2].isNotNull() & casts[3].isNotNull()
+    v = F.col(value)
+    steps = (
+        df.withColumn("_trim", F.regexp_replace(v, WHITESPACE_CLASS + "+$", ""))
+        .withColumn("_parts", F.split(F.col("_trim"), WHITESPACE_CLASS + "+"))
+        .select("*", F.size("_parts").alias("_n"), *[F.get(F.col("_parts"), i).alias(f"_t{i}") for i in range(4)])
+        .select(
+            "*",
+            *[F.col(f"_t{i}").rlike(INTEGER_TOKEN).alias(f"_ok{i}") for i in range(4)],
+            *[F.col(f"_t{i}").try_cast(t).alias(f"_c{i}") for i, (_, t) in enumerate(_FIELD_TYPES)],
+        )
+    )
+    all_integer = F.col("_ok0") & F.col("_ok1") & F.col("_ok2") & F.col("_ok3")
+    in_range = F.col("_c0").isNotNull() & F.col("_c1").isNotNull() & F.col("_c2").isNotNull() & F.col("_c3").isNotNull()
     reason = (
-        F.when(value.isNull() | (trimmed == ""), F.lit("blank"))
-        .when(value.rlike("^" + WHITESPACE_CLASS), F.lit("leading_whitespace"))
-        .when(F.size(parts) < 4, F.lit("too_few_fields"))
+        F.when(v.isNull() | (F.col("_trim") == ""), F.lit("blank"))
+        .when(v.rlike("^" + WHITESPACE_CLASS), F.lit("leading_whitespace"))
+        .when(F.col("_n") < 4, F.lit("too_few_fields"))
         .when(~all_integer, F.lit("not_integer"))
         .when(~in_range, F.lit("out_of_range"))
     )
-    good = reason.isNull()
-    fields = [F.when(good, c).alias(name) for c, (name, _) in zip(casts, _FIELD_TYPES)]
-    return F.struct(*fields, reason.alias("reason"))
+    helpers = ["_trim", "_parts", "_n"] + [f"_{k}{i}" for k in ("t", "ok", "c") for i in range(4)]
+    return (
+        steps.withColumn("reason", reason)
+        .select(
+            "*",
+            *[F.when(F.col("reason").isNull(), F.col(f"_c{i}")).alias(name) for i, (name, _) in enumerate(_FIELD_TYPES)],
+        )
+        .drop(*helpers)
+    )

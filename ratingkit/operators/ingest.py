@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.functions.lines import parse_line
+from ratingkit.functions.lines import parse_lines
 from ratingkit.operators.numbering import number_lines
 
 _FIELDS = ("userid", "itemid", "rating", "timestamp")
@@ -17,14 +17,9 @@ def parse_rating_lines(lines: DataFrame, offset: int = 0) -> DataFrame:
     ``index`` is the position among all lines by (path, line), malformed
     lines included, plus ``offset``; fields are null on malformed lines.
     """
-    numbered = number_lines(lines, offset=offset)
-    p = parse_line(F.col("value"))
+    numbered = parse_lines(number_lines(lines, offset=offset))
     return numbered.select(
-        "path", "line", "index",
-        *[p[f].alias(f) for f in _FIELDS],
-        p["reason"].isNotNull().alias("malformed"),
-        p["reason"].alias("reason"),
-        "value",
+        "path", "line", "index", *_FIELDS, F.col("reason").isNotNull().alias("malformed"), "reason", "value"
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingkit import schemas
-from ratingkit.functions.lines import parse_line
+from ratingkit.functions.lines import parse_lines
 from ratingkit.operators import ingest
 
 # Largest |seconds| that converts to a timestamp: the end of year 9999.
@@ -106,8 +106,7 @@ def _is_malformed():
 
 
 def _well_formed(lines: DataFrame) -> DataFrame:
-    p = parse_line(F.col("value"))
-    return lines.select(p.alias("p")).where(F.col("p.reason").isNull()).select("p.*")
+    return parse_lines(lines).where(F.col("reason").isNull()).select("userid", "itemid", "rating", "timestamp")
 
 
 def _append_updates(sink: str):

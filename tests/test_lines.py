@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ratingkit import schemas
-from ratingkit.functions.lines import parse_line
+from ratingkit.functions.lines import parse_lines
 from ratingkit.operators.ingest import parse_rating_lines
 from ratingkit.operators.numbering import number_lines
 from ratingkit.sources.tables import read_lines
@@ -33,7 +33,8 @@ CASES = [
 
 def test_parse_line_cases(spark):
     df = spark.createDataFrame([(v,) for v, _ in CASES], "value string")
-    got = [tuple(r.p) for r in df.select(parse_line(F.col("value")).alias("p")).collect()]
+    parsed = parse_lines(df.withColumn("pos", F.monotonically_increasing_id())).orderBy("pos")
+    got = [(r.userid, r.itemid, r.rating, r.timestamp, r.reason) for r in parsed.collect()]
     assert got == [want for _, want in CASES]
 
 
