@@ -52,16 +52,9 @@ def utf8_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-@dataclass(frozen=True)
-class Decoded:
-    """Column expressions describing one decoded JSON object."""
-
-    value: Column           # the parsed VARIANT, NULL when not valid JSON
-    is_object: Column       # true when the text is one JSON object
-    fields: dict[str, Column]
-    present: dict[str, Column]  # the key is there, possibly with an explicit null
-    field_ok: Column        # every declared field is absent, null or well typed
-    keys: Column            # top-level key names (array<string>)
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once (a one-element transform)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def _field_value(field: Column, kind_of: Column, kind: str) -> tuple[Column, Column]:
@@ -93,34 +86,59 @@ def _field_value(field: Column, kind_of: Column, kind: str) -> tuple[Column, Col
     return F.when(present, value), ok
 
 
-def with_decoded(
-    df: DataFrame, text: Column, declared: tuple[tuple[str, str], ...], prefix: str = "_j"
-) -> tuple[DataFrame, Decoded]:
-    """Add the parsed object and its declared fields as columns of ``df``.
+def decode_struct(text: Column, declared: tuple[tuple[str, str], ...], prefix: str = "") -> Column:
+    """One flat struct describing JSON ``text`` against declared ``(name, kind)`` fields.
+
+    Fields (each name preceded by ``prefix``): ``parsed`` (valid JSON),
+    ``is_object``, ``ok`` (every declared field absent, null or well typed),
+    ``keys`` (top-level key names), and per declared field ``p_<name>`` (key
+    present, maybe as null) and ``v_<name>`` (typed value). The text is
+    parsed once, and each field's VARIANT and JSON type are bound once.
+    """
+    names = [n for n, _ in declared]
 
-    The VARIANT and each field are computed once as columns and the returned
-    expressions refer to them, so the parse is not repeated per use and the
-    generated code stays small. Drop columns starting with ``prefix`` after
-    use.
+    def with_variant(v: Column) -> Column:
+        def with_fields(fs: Column) -> Column:
+            def with_kinds(ks: Column) -> Column:
+                ok = F.lit(True)
+                values = []
+                for i, (name, kind) in enumerate(declared):
+                    value, field_ok = _field_value(F.get(fs, i), F.get(ks, i), kind)
+                    ok = ok & field_ok
+                    values += [F.coalesce(F.get(fs, i).isNotNull(), F.lit(False)).alias(f"{prefix}p_{name}"),
+                               value.alias(f"{prefix}v_{name}")]
+                return F.struct(
+                    v.isNotNull().alias(f"{prefix}parsed"),
+                    F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias(f"{prefix}is_object"),
+                    F.coalesce(ok, F.lit(False)).alias(f"{prefix}ok"),
+                    F.json_object_keys(text).alias(f"{prefix}keys"),
+                    *values,
+                )
+
+            return _let(F.transform(fs, lambda f: F.schema_of_variant(f)), with_kinds)
+
+        return _let(F.array(*[F.variant_get(v, f"$.{n}", "variant") for n in names]), with_fields)
+
+    return _let(F.try_parse_json(text), with_variant)
+
+
+def with_decoded(df: DataFrame, text: Column, declared: tuple[tuple[str, str], ...],
+                 prefix: str = "_j") -> DataFrame:
+    """``df`` plus the fields of ``decode_struct`` as columns named ``<prefix><field>``.
+
+    The struct comes out of a generator (``inline`` of a one-element array),
+    so filters on these columns stay above it and each body is decoded once.
     """
-    v_name = f"{prefix}v"
-    df = df.withColumn(v_name, F.try_parse_json(text)).withColumn(f"{prefix}keys", F.json_object_keys(text))
-    v = F.col(v_name)
-    df = df.withColumn(f"{prefix}type", F.schema_of_variant(v))
-    for name, _ in declared:
-        df = df.withColumn(f"{prefix}f_{name}", F.variant_get(v, f"$.{name}", "variant"))
-    df = df.select("*", *[F.schema_of_variant(F.col(f"{prefix}f_{n}")).alias(f"{prefix}t_{n}") for n, _ in declared])
-    is_object = F.coalesce(F.col(f"{prefix}type").startswith("OBJECT"), F.lit(False))
-    fields: dict[str, Column] = {}
-    present: dict[str, Column] = {}
-    ok: Column = F.lit(True)
-    for name, kind in declared:
-        field = F.col(f"{prefix}f_{name}")
-        value, field_ok = _field_value(field, F.col(f"{prefix}t_{name}"), kind)
-        fields[name] = value
-        present[name] = field.isNotNull()
-        ok = ok & field_ok
-    return df, Decoded(v, is_object, fields, present, ok, F.col(f"{prefix}keys"))
+    return df.select("*", F.inline(F.array(decode_struct(text, declared, prefix))))
+
+
+def accepted(prefix: str = "_j") -> Column:
+    """A decoded body is one JSON object whose declared fields are well typed."""
+    return F.col(f"{prefix}parsed") & F.col(f"{prefix}is_object") & F.col(f"{prefix}ok")
+
+
+def helper_columns(df: DataFrame, prefix: str = "_j") -> list[str]:
+    return [c for c in df.columns if c.startswith(prefix)]
 
 
 def has_undeclared(keys: Column, declared: tuple[tuple[str, str], ...]) -> Column:

@@ -14,12 +14,14 @@ ASCII white space. Parsing is strict and JVM-side (regular expressions and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space as a regex character class: space, tab, LF, VT, FF, CR.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 INTEGER_TOKEN = "^[+-]?[0-9]+$"
+# The same six characters, as the set trimmed from the end of a line.
+_TRAILING = " \t\n\x0b\x0c\r"
 
 # Reasons a line is malformed, in the order they are checked.
 REASONS = ("blank", "leading_whitespace", "too_few_fields", "not_integer", "out_of_range")
@@ -27,39 +29,45 @@ REASONS = ("blank", "leading_whitespace", "too_few_fields", "not_integer", "out_
 _FIELD_TYPES = (("userid", "int"), ("itemid", "int"), ("rating", "int"), ("timestamp", "bigint"))
 
 
+def parse_line(value: Column) -> Column:
+    """A struct ``(reason, userid, itemid, rating, timestamp)`` parsed from one line.
+
+    ``reason`` is null for a well-formed line; otherwise it names the first
+    rule broken and the four fields are null. The trimmed text and its
+    fields are bound once each with ``transform`` over a one-element array,
+    so the split runs once per evaluation of the struct, and a filter that
+    Catalyst pushes below a projection copies it at most once.
+    """
+
+    def with_parts(trimmed: Column) -> Column:
+        def fields(parts: Column) -> Column:
+            tokens = [F.get(parts, i) for i in range(4)]
+            casts = [tok.try_cast(t) for tok, (_, t) in zip(tokens, _FIELD_TYPES)]
+            all_integer = tokens[0].rlike(INTEGER_TOKEN)
+            for tok in tokens[1:]:
+                all_integer = all_integer & tok.rlike(INTEGER_TOKEN)
+            in_range = casts[0].isNotNull() & casts[1].isNotNull() & casts[2].isNotNull() & casts[3].isNotNull()
+            reason = (
+                F.when(value.isNull() | (trimmed == ""), F.lit("blank"))
+                .when(value.rlike("^" + WHITESPACE_CLASS), F.lit("leading_whitespace"))
+                .when(F.size(parts) < 4, F.lit("too_few_fields"))
+                .when(~all_integer, F.lit("not_integer"))
+                .when(~in_range, F.lit("out_of_range"))
+            )
+            return F.struct(reason.alias("reason"), *[c.alias(n) for c, (n, _) in zip(casts, _FIELD_TYPES)])
+
+        return F.get(F.transform(F.array(F.split(trimmed, WHITESPACE_CLASS + "+")), fields), 0)
+
+    return F.get(F.transform(F.array(F.rtrim(value, F.lit(_TRAILING))), with_parts), 0)
+
+
 def parse_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``userid, itemid, rating, timestamp`` and ``reason`` parsed from ``value``.
 
-    ``reason`` is null for a well-formed line; otherwise it names the first
-    rule broken and the four fields are null. Each step (trim, split,
-    tokens, casts) is its own column so it is computed once per row.
+    The parsed struct is produced by a generator (``inline`` of a one-element
+    array), so later filters on its fields stay above it and the line is
+    parsed exactly once however the result is filtered.
     """
-    v = F.col(value)
-    steps = (
-        df.withColumn("_trim", F.regexp_replace(v, WHITESPACE_CLASS + "+$", ""))
-        .withColumn("_parts", F.split(F.col("_trim"), WHITESPACE_CLASS + "+"))
-        .select("*", F.size("_parts").alias("_n"), *[F.get(F.col("_parts"), i).alias(f"_t{i}") for i in range(4)])
-        .select(
-            "*",
-            *[F.col(f"_t{i}").rlike(INTEGER_TOKEN).alias(f"_ok{i}") for i in range(4)],
-            *[F.col(f"_t{i}").try_cast(t).alias(f"_c{i}") for i, (_, t) in enumerate(_FIELD_TYPES)],
-        )
-    )
-    all_integer = F.col("_ok0") & F.col("_ok1") & F.col("_ok2") & F.col("_ok3")
-    in_range = F.col("_c0").isNotNull() & F.col("_c1").isNotNull() & F.col("_c2").isNotNull() & F.col("_c3").isNotNull()
-    reason = (
-        F.when(v.isNull() | (F.col("_trim") == ""), F.lit("blank"))
-        .when(v.rlike("^" + WHITESPACE_CLASS), F.lit("leading_whitespace"))
-        .when(F.col("_n") < 4, F.lit("too_few_fields"))
-        .when(~all_integer, F.lit("not_integer"))
-        .when(~in_range, F.lit("out_of_range"))
-    )
-    helpers = ["_trim", "_parts", "_n"] + [f"_{k}{i}" for k in ("t", "ok", "c") for i in range(4)]
-    return (
-        steps.withColumn("reason", reason)
-        .select(
-            "*",
-            *[F.when(F.col("reason").isNull(), F.col(f"_c{i}")).alias(name) for i, (name, _) in enumerate(_FIELD_TYPES)],
-        )
-        .drop(*helpers)
+    return df.select("*", F.inline(F.array(parse_line(F.col(value))))).select(
+        *df.columns, "reason", *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n, _ in _FIELD_TYPES]
     )
