@@ -44,17 +44,21 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: list[dict] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+    def _log(self, refresh: bool = False) -> list[dict]:
+        """The commit records, read once per object and extended by its own commits."""
+        if self._known is None or refresh:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._known = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return self._known
 
     def latest(self) -> dict | None:
         log = self._log()
@@ -79,10 +83,11 @@ class VersionedTable:
         return path
 
     def _commit(self, tag: str, paths: list[str]) -> None:
-        head = self.latest()
-        version = 0 if head is None else head["version"] + 1
-        record = [(version, tag, paths, _dt.datetime.now(_dt.timezone.utc).isoformat())]
-        self.spark.createDataFrame(record, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        log = self._log()
+        version = log[-1]["version"] + 1 if log else 0
+        record = (version, tag, paths, _dt.datetime.now(_dt.timezone.utc).isoformat())
+        self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._known = log + [dict(zip(_LOG_SCHEMA.fieldNames(), record))]
 
     def commit_paths(self, paths: list[str], tag: str | None = None) -> None:
         """Commit data folders written elsewhere (missing folders count as empty)."""
