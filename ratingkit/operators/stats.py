@@ -66,13 +66,14 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 def ratings_quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """One row of data-quality counts of a ratings collection.
 
-    The rows are first reduced to distinct rows with their multiplicity,
-    which every later figure reads; Spark reuses that one exchange for all
-    branches. The branches are one-row aggregates combined by metric name,
-    so no keyless join is needed.
+    Distinct rows are found once, on rows hash-partitioned by ``index``: that
+    partitioning also serves the per-index count of distinct rows, so both
+    come from one exchange. Repeated pairs and unknown items are counted
+    from per-pair and per-item pre-aggregates of the raw rows. The one-row
+    branches are combined by metric name, so no keyless join is needed.
     """
-    distinct_rows = ratings.groupBy(*RATING_FIELDS).agg(F.count("*").alias("c"))
     r = F.col("rating")
+    distinct_rows = ratings.repartition("index").groupBy(*RATING_FIELDS).agg(F.count("*").alias("c"))
     base = distinct_rows.agg(
         F.sum("c").alias("rows"),
         (F.sum("c") - F.count("*")).alias("duplicate_rows"),
@@ -80,20 +81,21 @@ def ratings_quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("timestamp").isNull(), F.col("c")).otherwise(0)).alias("null_timestamp"),
         F.sum(F.when(r.isNotNull() & ((r < 1) | (r > 5)), F.col("c")).otherwise(0)).alias("out_of_range"),
     )
-    pairs = (
-        distinct_rows.groupBy("userid", "itemid").agg(F.sum("c").alias("k"))
-        .agg(F.count_if(F.col("k") > 1).alias("v"))
-        .select(F.lit("repeated_pairs").alias("metric"), "v")
-    )
     shared = (
         distinct_rows.groupBy("index").agg(F.count("*").alias("k"))
         .agg(F.count_if(F.col("k") > 1).alias("v"))
         .select(F.lit("shared_index").alias("metric"), "v")
     )
+    pairs = (
+        ratings.groupBy("userid", "itemid").agg(F.count("*").alias("k"))
+        .agg(F.count_if(F.col("k") > 1).alias("v"))
+        .select(F.lit("repeated_pairs").alias("metric"), "v")
+    )
     catalog = items.select(F.col("itemid").cast("int").alias("itemid")).distinct()
     unknown = (
-        distinct_rows.join(catalog, "itemid", "left_anti")
-        .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("v"))
+        ratings.groupBy("itemid").agg(F.count("*").alias("k"))
+        .join(catalog, "itemid", "left_anti")
+        .agg(F.coalesce(F.sum("k"), F.lit(0)).alias("v"))
         .select(F.lit("unknown_items").alias("metric"), "v")
     )
     names = ["rows", "duplicate_rows", "null_rating", "null_timestamp", "out_of_range"]

@@ -127,6 +127,8 @@ def top_n_by_dot(
     single_precision: bool = False,
     user_block_rows: int = USER_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
+    user_count: int | None = None,
+    item_count: int | None = None,
 ) -> DataFrame:
     """Each user's ``n`` best items by the dot product of their factor vectors.
 
@@ -135,13 +137,17 @@ def top_n_by_dot(
     ``min(n, number of items)`` rows. ``single_precision`` ranks with
     float32 products (faster, may swap near-ties) but still reports the
     float64 score of each chosen pair.
+
+    The counts only size the blocks; pass an upper bound (for example the
+    row count of a stored vector table, which Parquet answers from its
+    footers) to spare the counting jobs.
     """
     u = users.select(F.col(user_col).cast("int").alias("id"), F.col(features_col).alias("f"))
     i = items.select(F.col(item_col).cast("int").alias("id"), F.col(features_col).alias("f"))
-    # Two small counting jobs size the blocks so that no task gets more than
-    # one block of each side.
-    n_ub = _block_count(u.count(), user_block_rows)
-    n_ib = _block_count(i.count(), item_block_rows)
+    # The counts size the blocks so that no task gets more than one block of
+    # each side; they are counted only when no bound is given.
+    n_ub = _block_count(user_count if user_count is not None else u.count(), user_block_rows)
+    n_ib = _block_count(item_count if item_count is not None else i.count(), item_block_rows)
 
     u_rep = u.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int"))
     i_rep = i.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int"))

@@ -140,6 +140,15 @@ def _recommendation_users(t: TableFolder) -> DataFrame:
     return vectors.join(users, "userid", "left_semi")
 
 
+def _top_n(t: TableFolder, n: int, single_precision: bool = False) -> DataFrame:
+    # The stored vector tables bound both block counts; Parquet counts them
+    # from file footers, so sizing costs no pass over the ratings.
+    return topn.top_n_by_dot(
+        _recommendation_users(t), t.item_vectors, n, single_precision=single_precision,
+        user_count=t.user_vectors.count(), item_count=t.item_vectors.count(),
+    )
+
+
 _TOP_N_SCORED = f"""
 tu AS (SELECT DISTINCT userid FROM ratings WHERE {_TRAINING}),
 s AS (SELECT tu.userid, i.itemid, {_DOT} AS score
@@ -157,14 +166,12 @@ SELECT userid, rank, itemid, score FROM r WHERE rank <= 10
 
 def recommend_top_n(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Each training user's ``n`` best items under the stored vectors."""
-    t = TableFolder(spark, tables)
-    return topn.top_n_by_dot(_recommendation_users(t), t.item_vectors, n)
+    return _top_n(TableFolder(spark, tables), n)
 
 
 def approx_recommend_top_n(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Like ``recommend_top_n`` but ranked with float32 products."""
-    t = TableFolder(spark, tables)
-    return topn.top_n_by_dot(_recommendation_users(t), t.item_vectors, n, single_precision=True)
+    return _top_n(TableFolder(spark, tables), n, single_precision=True)
 
 
 RECOMMEND_WITH_NAMES_SQL = f"""
@@ -178,7 +185,7 @@ WHERE r.rank <= 10
 def recommend_with_names(spark: SparkSession, tables: str) -> DataFrame:
     """Each training user's ten best items with their catalog titles."""
     t = TableFolder(spark, tables)
-    top = topn.top_n_by_dot(_recommendation_users(t), t.item_vectors, 10)
+    top = _top_n(t, 10)
     names = t.item_catalog.select(F.col("itemid").cast("int").alias("itemid"), "name")
     return top.join(names, "itemid", "left").select("userid", "rank", "itemid", "score", "name")
 
@@ -198,7 +205,7 @@ def publish_recommendations(spark: SparkSession, tables: str, store_root: str |
     table as stored.
     """
     t = TableFolder(spark, tables)
-    top = topn.top_n_by_dot(_recommendation_users(t), t.item_vectors, 10)
+    top = _top_n(t, 10)
     store = RatingStore.open(spark, store_root, "publish")
     store.publish(lists.lists_from_ranks(top))
     return store.recommendations()
