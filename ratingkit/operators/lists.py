@@ -38,3 +38,27 @@ def dedupe_published_lists(lists: DataFrame) -> DataFrame:
     largest list string. An empty list is a valid list.
     """
     return lists.groupBy("userid").agg(F.max("itemids").alias("itemids"))
+
+
+def list_hit_rate(lists: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Per stored list: its entries, how many the user rated in ``held_out``, and the share.
+
+    ``lists`` holds one list per user (see ``dedupe_published_lists``);
+    ``held_out`` holds ``(userid, itemid)`` rows, repeated pairs counting
+    once. An empty list has no entries and a null rate.
+    """
+    entries = split_published_lists(lists)
+    pairs = held_out.select("userid", "itemid").distinct().withColumn("_hit", F.lit(True))
+    per_user = (
+        entries.join(pairs, ["userid", "itemid"], "left")
+        .groupBy("userid")
+        .agg(F.count("*").alias("list_items"), F.count("_hit").alias("hits"))
+    )
+    out = lists.select("userid").join(per_user, "userid", "left")
+    n = F.coalesce(F.col("list_items"), F.lit(0))
+    return out.select(
+        "userid",
+        n.alias("list_items"),
+        F.coalesce(F.col("hits"), F.lit(0)).alias("hits"),
+        F.when(n > 0, F.coalesce(F.col("hits"), F.lit(0)) / n).alias("hit_rate"),
+    )

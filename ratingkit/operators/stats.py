@@ -58,6 +58,11 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Rows per rating value; null and out-of-range values are their own rows."""
+    return ratings.groupBy("rating").agg(F.count("*").alias("rows"))
+
+
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """One row per distinct combination of all five columns (nulls equal)."""
     return ratings.select(*RATING_FIELDS).distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.operators import codec, lists
+from ratingkit.operators import codec, lists, splits
 from ratingkit.sources.tables import TableFolder
 
 SPLIT_PUBLISHED_LISTS_SQL = """
@@ -39,3 +39,21 @@ FROM published_lists
 def encode_published_json(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored list as ``{"userid":U,"itemids":[...]}``."""
     return codec.encode_published_json(TableFolder(spark, tables).published_lists)
+
+
+LIST_HIT_RATE_SQL = """
+WITH l AS (SELECT userid, max(itemids) AS itemids FROM published_lists GROUP BY userid),
+     e AS (SELECT userid, CAST(unnest(string_split(itemids, ',')) AS INTEGER) AS itemid FROM l WHERE itemids <> ''),
+     t AS (SELECT DISTINCT userid, itemid FROM ratings WHERE rating IS NOT NULL AND index % 10 = 2),
+     h AS (SELECT e.userid, count(*) AS list_items, count(t.itemid) AS hits
+           FROM e LEFT JOIN t ON t.userid = e.userid AND t.itemid = e.itemid GROUP BY e.userid)
+SELECT l.userid, coalesce(h.list_items, 0) AS list_items, coalesce(h.hits, 0) AS hits,
+       CASE WHEN coalesce(h.list_items, 0) > 0 THEN coalesce(h.hits, 0) / h.list_items END AS hit_rate
+FROM l LEFT JOIN h ON h.userid = l.userid
+"""
+
+
+def list_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each user's stored list that the user rated in the test split."""
+    t = TableFolder(spark, tables)
+    return lists.list_hit_rate(lists.dedupe_published_lists(t.published_lists), splits.test_rows(t.ratings))

@@ -157,6 +157,14 @@ def user_rating_stats(spark: SparkSession, tables: str) -> DataFrame:
     return stats.user_rating_stats(TableFolder(spark, tables).ratings)
 
 
+RATING_DISTRIBUTION_SQL = "SELECT rating, count(*) AS rows FROM ratings GROUP BY rating"
+
+
+def rating_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored rating rows per rating value, nulls and out-of-range values included."""
+    return stats.rating_distribution(TableFolder(spark, tables).ratings)
+
+
 DEDUPE_RATINGS_SQL = "SELECT DISTINCT index, userid, itemid, rating, timestamp FROM ratings"
 
 
