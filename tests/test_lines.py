@@ -12,6 +12,7 @@ from ratingkit.operators.ingest import parse_rating_lines
 from ratingkit.operators.numbering import number_lines
 from ratingkit.sources.tables import read_lines
 
+# Made-up rating lines, well-formed and broken, with the expected parse.
 CASES = [
     ("1\t10\t4\t880000000", (1, 10, 4, 880000000, None)),
     ("2   20 5 880000001 ", (2, 20, 5, 880000001, None)),

@@ -17,6 +17,7 @@ from ratingkit.sources.store import VersionedTable
 from ratingkit.streaming import ratings as rstream
 from ratingkit.streaming import requests as qstream
 
+# Made-up incoming files, including a header, a blank and a repeated line.
 FILES = {
     "in/a.txt": ["1 10 4 86400", "1 11 3 90000", "header line", "2 10 5 0"],
     "in/b.txt": ["3 12 1 1000000", "", "3 12 1 1000000", "4 10 2 100"],
