@@ -43,9 +43,29 @@ def split_holdout(ratings: DataFrame, modulus: int = 10, validation_remainder: i
     )
 
 
+def split_predicate(split: str, modulus: int = 10, validation_remainder: int = 1,
+                    test_remainder: int = 2) -> Column:
+    """The rows of one split as a plain predicate, equal to ``split_label() == split``.
+
+    Written out rather than as a comparison with the label so that
+    ``rating IS NOT NULL`` reaches the Parquet scan.
+    """
+    rating, rem = F.col("rating"), F.col("index") % F.lit(modulus)
+    is_val, is_test = rem.eqNullSafe(validation_remainder), rem.eqNullSafe(test_remainder)
+    if split == EXCLUDED:
+        return rating.isNull()
+    if split == VALIDATION:
+        return rating.isNotNull() & is_val
+    if split == TEST:
+        return rating.isNotNull() & is_test
+    if split == TRAINING:
+        return rating.isNotNull() & ~is_val & ~is_test
+    raise ValueError(f"unknown split {split}")
+
+
 def split_rows(ratings: DataFrame, split: str, modulus: int = 10) -> DataFrame:
-    """The rows of one split (a filter on the label expression)."""
-    return ratings.where(split_label("index", "rating", modulus) == split)
+    """The rows of one split."""
+    return ratings.where(split_predicate(split, modulus))
 
 
 def training_rows(ratings: DataFrame) -> DataFrame:
