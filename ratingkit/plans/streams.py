@@ -54,8 +54,9 @@ def stream_windowed_ratings(spark: SparkSession, tables: str, work: str | None =
 def stream_apply_requests(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Apply the request log as a stream; the final store equals a full replay."""
     t = TableFolder(spark, tables)
+    fresh = work is None
     work = work or new_work_dir(spark, "stream-requests")
-    table = VersionedTable(spark, f"{work}/documents", schemas.RATING_DOC)
+    table = VersionedTable(spark, f"{work}/documents", schemas.RATING_DOC, new=fresh)
     if not table.exists():
         table.commit_paths([t.path("rating_docs")], "adopted")
     qstream.apply_request_stream(qstream.request_stream(spark, t.path("doc_requests")), table, f"{work}/checkpoint")

@@ -40,11 +40,12 @@ _LOG_SCHEMA = T.StructType([
 class VersionedTable:
     """One table: immutable data folders and a log of committed versions."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, new: bool = False):
+        """``new`` says the caller just chose an unused ``root``, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._known: list[dict] | None = None
+        self._known: list[dict] | None = [] if new else None
 
     @property
     def log_path(self) -> str:
@@ -123,17 +124,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class RatingStore:
     """The ratings, recommendations and quarantine tables of one deployment."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ratings_table = VersionedTable(spark, f"{self.root}/ratings", schemas.RATING)
-        self.recommendations_table = VersionedTable(spark, f"{self.root}/recommendations", schemas.PUBLISHED_LIST)
-        self.quarantine_table = VersionedTable(spark, f"{self.root}/quarantine", QUARANTINE)
+        self.ratings_table = VersionedTable(spark, f"{self.root}/ratings", schemas.RATING, new)
+        self.recommendations_table = VersionedTable(
+            spark, f"{self.root}/recommendations", schemas.PUBLISHED_LIST, new
+        )
+        self.quarantine_table = VersionedTable(spark, f"{self.root}/quarantine", QUARANTINE, new)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None, purpose: str = "store") -> RatingStore:
         """A store at ``root``, or a new one under the checkpoint folder."""
-        return cls(spark, root or new_work_dir(spark, purpose))
+        return cls(spark, root or new_work_dir(spark, purpose), new=root is None)
 
     def ratings(self) -> DataFrame:
         return self.ratings_table.read()

@@ -52,9 +52,12 @@ def apply_request_stream(
         docs = table.read()
         parsed = keyed.parse_requests(fresh)
         staged = f"{table.root}/_fold/batch_id={batch_id}"
-        keyed.replay(docs, parsed).write.mode("overwrite").parquet(staged)
+        keyed.fold_writes(docs, parsed).write.mode("overwrite").parquet(staged)
         folded = spark.read.parquet(staged)
-        keyed.outcomes_from(folded).write.mode("overwrite").parquet(f"{outcomes_root}/batch_id={batch_id}")
+        outcomes = keyed.outcomes_from(folded).unionByName(
+            keyed.passive_outcomes(docs, parsed, folded).select(*[f.name for f in keyed.OUTCOME.fields])
+        )
+        outcomes.write.mode("overwrite").parquet(f"{outcomes_root}/batch_id={batch_id}")
         table.replace(keyed.snapshot_from(docs, parsed, folded), tag)
 
     return _run(requests.writeStream.foreachBatch(write_batch), checkpoint, once)
