@@ -50,7 +50,8 @@ def apply_request_stream(
         except AnalysisException:
             fresh = batch
         docs = table.read()
-        parsed = keyed.parse_requests(fresh)
+        keyed.parse_requests(fresh).write.mode("overwrite").parquet(f"{table.root}/_parsed/batch_id={batch_id}")
+        parsed = spark.read.parquet(f"{table.root}/_parsed/batch_id={batch_id}")
         staged = f"{table.root}/_fold/batch_id={batch_id}"
         keyed.fold_writes(docs, parsed).write.mode("overwrite").parquet(staged)
         folded = spark.read.parquet(staged)
