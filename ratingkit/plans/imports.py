@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.operators import ingest
 from ratingkit.sources.store import RatingStore, path_exists
-from ratingkit.sources.tables import TableFolder
+from ratingkit.sources.tables import TableFolder, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -213,6 +213,14 @@ def import_ratings_strict(spark: SparkSession, tables: str, store_root: str | No
     return store.ratings()
 
 
+def import_text_files(
+    spark: SparkSession, path: str, store: RatingStore, strict: bool = True
+) -> ImportReport:
+    """Reload the ratings table from rating text files at ``path`` (a file,
+    folder or glob), numbering lines by file path, then line."""
+    return import_ratings(spark, read_lines(spark, path), store, strict=strict)
+
+
 def resume_import_ratings(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Restartable lenient reload; a rerun on committed input adds nothing."""
     store = RatingStore.open(spark, store_root, "import")

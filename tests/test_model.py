@@ -97,3 +97,12 @@ def test_train_and_publish_report_and_rerun(spark, planted):
     train_and_publish_ratings(spark, planted, store)
     lists_df = store.recommendations()
     assert lists_df.count() == lists_df.select("userid").distinct().count() == 60
+
+
+def test_factor_scores_equal_model_predictions(spark, planted, fitted):
+    top = model.recommend_for_all(fitted, 3)
+    pairs = top.select("userid", "itemid", F.col("score").alias("s"))
+    predicted = fitted.transform(pairs.withColumn("rating", F.lit(0.0))).collect()
+    assert predicted
+    for r in predicted:
+        assert r.prediction == pytest.approx(r.s, rel=1e-5, abs=1e-5)

@@ -96,3 +96,25 @@ def test_publish_overwrite_keeps_one_list_per_user(spark):
     assert store.recommendations().count() == 2
     store.publish(lists_df, mode="append")
     assert store.recommendations().count() == 4
+
+
+def test_text_files_round_trip_through_a_reload(spark, tmp_path):
+    from ratingkit.plans.imports import import_text_files
+
+    rows = [(i + 1, 100 + i % 7, 1 + i % 40, i % 5 + 1, 880000000 + i) for i in range(600)]
+    # Three files in path order, written as blank- and tab-separated lines.
+    for part in range(3):
+        chunk = rows[part * 200:(part + 1) * 200]
+        sep = "\t" if part == 1 else " "
+        text = "\n".join(sep.join(str(v) for v in r[1:]) for r in chunk) + "\n"
+        (tmp_path / f"ratings-{part:02d}.txt").write_text(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        store = RatingStore.open(spark, purpose="text")
+        report = import_text_files(spark, str(tmp_path), store)
+        got = sorted(tuple(r) for r in store.ratings().collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert report.rows == 600 and report.malformed == 0
+    assert got == rows
