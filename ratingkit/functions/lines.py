@@ -23,9 +23,6 @@ INTEGER_TOKEN = "^[+-]?[0-9]+$"
 # The same six characters, as the set trimmed from the end of a line.
 _TRAILING = " \t\n\x0b\x0c\r"
 
-# Reasons a line is malformed, in the order they are checked.
-REASONS = ("blank", "leading_whitespace", "too_few_fields", "not_integer", "out_of_range")
-
 _FIELD_TYPES = (("userid", "int"), ("itemid", "int"), ("rating", "int"), ("timestamp", "bigint"))
 
 

@@ -115,7 +115,3 @@ def write_table(
 ) -> None:
     """Write a collection with its declared types."""
     schemas.conform(df, schema).write.mode(mode).format(format).options(**(options or {})).save(path)
-
-
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
