@@ -100,7 +100,7 @@ def with_verdicts(pages: DataFrame, rules: dict[str, str] | None = None, page_id
     # How pages and rules are spread over the last label of the host.
     suffix = F.substring_index("host", ".", -1)
     suffixes = parts.groupBy(suffix.alias("__suffix")).agg(
-        F.log1p(F.count("*")).alias("__pages"), ((F.sum(blocked) + 1) / (F.count("rule") + 2)).alias("__blocked")
+        F.log1p(F.count("*")).alias("__pages"), ((F.coalesce(F.sum(blocked), F.lit(0)) + 1) / (F.count("rule") + 2)).alias("__blocked")
     )
     lexical = lexical_features(F.col(url), F.col("host"), F.col("path"))
     rows = parts.join(suffixes, suffix == F.col("__suffix")).withColumns({f"__{name}": c for name, c in lexical.items()})
