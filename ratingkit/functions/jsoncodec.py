@@ -24,7 +24,7 @@ from ratingkit.schemas import GENRES
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_QUOTED_INTEGER = "^[+-]?[0-9]+$"
+_QUOTED_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Declared top-level fields of each record type and their JSON kinds.
 RATING_FIELDS = (("index", "bigint"), ("userid", "int"), ("itemid", "int"), ("rating", "int"),
@@ -119,7 +119,13 @@ def decode_struct(text: Column, declared: tuple[tuple[str, str], ...], prefix: s
 
         return _let(F.array(*[F.variant_get(v, f"$.{n}", "variant") for n in names]), with_fields)
 
-    return _let(F.try_parse_json(text), with_variant)
+    # The parser ignores what follows a value, so the text is parsed as the first
+    # of two elements: only if it is one whole value does the marker come second.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    alone = _let(marked, lambda m: F.when(
+        F.try_variant_get(m, "$[1]", "string") == "~end", F.variant_get(m, "$[0]", "variant")
+    ))
+    return _let(alone, with_variant)
 
 
 def with_decoded(df: DataFrame, text: Column, declared: tuple[tuple[str, str], ...],
@@ -137,10 +143,6 @@ def accepted(prefix: str = "_j") -> Column:
     return F.col(f"{prefix}parsed") & F.col(f"{prefix}is_object") & F.col(f"{prefix}ok")
 
 
-def helper_columns(df: DataFrame, prefix: str = "_j") -> list[str]:
-    return [c for c in df.columns if c.startswith(prefix)]
-
-
 def has_undeclared(keys: Column, declared: tuple[tuple[str, str], ...]) -> Column:
     names = [n for n, _ in declared]
     return F.exists(keys, lambda k: ~k.isin(*names))

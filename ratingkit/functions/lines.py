@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # ASCII white space as a regex character class: space, tab, LF, VT, FF, CR.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
-INTEGER_TOKEN = "^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 # The same six characters, as the set trimmed from the end of a line.
 _TRAILING = " \t\n\x0b\x0c\r"
 

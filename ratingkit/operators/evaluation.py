@@ -22,11 +22,11 @@ from ratingkit.operators import splits
 
 
 def _user_factors(user_vectors: DataFrame) -> DataFrame:
-    return user_vectors.select(F.col("userid").cast("int").alias("userid"), F.col("features").alias("_uf"))
+    return user_vectors.select(F.col("userid").cast("long").alias("userid"), F.col("features").alias("_uf"))
 
 
 def _item_factors(item_vectors: DataFrame) -> DataFrame:
-    return item_vectors.select(F.col("itemid").cast("int").alias("itemid"), F.col("features").alias("_if"))
+    return item_vectors.select(F.col("itemid").cast("long").alias("itemid"), F.col("features").alias("_if"))
 
 
 def predict_rows(rows: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame) -> DataFrame:
@@ -57,6 +57,24 @@ def join_predictions(observed: DataFrame, predictions: DataFrame) -> DataFrame:
     return predictions.select("userid", "itemid", "prediction").join(obs, ["userid", "itemid"])
 
 
+def pair_join_rmse(held_out: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """RMSE over the pairing of ``join_predictions``, from sums per distinct pair.
+
+    A pair held out k times would give k*k rows. Its k ratings enter each with
+    weight k, so counts and sums of a pair hold all that the error needs.
+    """
+    r = F.col("rating").cast("double")
+    pairs = held_out.groupBy("userid", "itemid").agg(
+        F.count("*").alias("k"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2")
+    )
+    p, k = F.col("prediction"), F.col("k")
+    error = k * (k * p * p - F.lit(2.0) * p * F.col("s1") + F.col("s2"))
+    return predict_rows(pairs, user_vectors, item_vectors).agg(
+        F.sqrt(F.greatest(F.sum(error), F.lit(0.0)) / F.sum(k * k)).alias("rmse"),
+        F.coalesce(F.sum(k * k), F.lit(0)).alias("joined_rows"),
+    )
+
+
 def rmse_of(df: DataFrame, prediction: str = "prediction", label: str = "rating",
             count_name: str = "scored_rows") -> DataFrame:
     """One row: ``rmse`` (NULL on no rows) and the row count it covers."""
@@ -74,7 +92,7 @@ def model_rmse(held_out: DataFrame, user_vectors: DataFrame, item_vectors: DataF
 
 def global_mean(ratings: DataFrame) -> DataFrame:
     """Mean rating of training plus validation, and its row count."""
-    seen = splits.union_splits(splits.training_rows(ratings), splits.validation_rows(ratings))
+    seen = ratings.where(splits.split_label().isin(splits.TRAINING, splits.VALIDATION))
     return seen.agg(F.avg(F.col("rating").cast("double")).alias("mean_rating"), F.count("*").alias("rows"))
 
 

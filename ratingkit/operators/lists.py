@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_item_ids(ranked: DataFrame) -> DataFrame:
-    """``(userid, itemids ARRAY<INT>)`` to the stored form, order kept."""
-    return ranked.select(
-        F.col("userid").cast("int").alias("userid"),
-        F.array_join(F.col("itemids").cast("array<string>"), ",").alias("itemids"),
-    )
-
-
 def lists_from_ranks(top: DataFrame) -> DataFrame:
     """``(userid, rank, itemid)`` rows to one stored list per user, best first."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", "itemid")))
@@ -62,3 +54,28 @@ def list_hit_rate(lists: DataFrame, held_out: DataFrame) -> DataFrame:
         F.coalesce(F.col("hits"), F.lit(0)).alias("hits"),
         F.when(n > 0, F.coalesce(F.col("hits"), F.lit(0)) / n).alias("hit_rate"),
     )
+
+
+def catalog_coverage(lists: DataFrame, items: DataFrame) -> DataFrame:
+    """How many users each item is recommended to, and the share of the catalog that is recommended at all.
+
+    One row per item of the catalog or of a list: ``(rank, itemid,
+    in_catalog, users, coverage)``. A user's repeated lists count once; an
+    empty catalog has a null coverage.
+    """
+    listed = (
+        lists.where(F.col("itemids") != "")
+        .select("userid", F.explode(F.split("itemids", ",")).alias("piece"))
+        .select("userid", F.col("piece").cast("long").alias("itemid"))
+        .distinct().groupBy("itemid").agg(F.count("*").alias("users"))
+    )
+    catalog = items.select(F.col("itemid").cast("long").alias("itemid"), F.lit(True).alias("in_catalog")).distinct()
+    rows = catalog.join(listed, "itemid", "full").select(
+        "itemid", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), F.coalesce("users", F.lit(0)).alias("users")
+    )
+    # Both windows run over one row per item, not over lists or users.
+    covered = F.avg(F.when(F.col("in_catalog"), (F.col("users") > 0).cast("double")))
+    return rows.select(
+        F.row_number().over(Window.orderBy(F.desc("users"), "itemid")).cast("int").alias("rank"),
+        "itemid", "in_catalog", "users", covered.over(Window.partitionBy()).alias("coverage"),
+    )

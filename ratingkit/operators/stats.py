@@ -96,7 +96,7 @@ def ratings_quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("k") > 1).alias("v"))
         .select(F.lit("repeated_pairs").alias("metric"), "v")
     )
-    catalog = items.select(F.col("itemid").cast("int").alias("itemid")).distinct()
+    catalog = items.select(F.col("itemid").cast("long").alias("itemid")).distinct()
     unknown = (
         ratings.groupBy("itemid").agg(F.count("*").alias("k"))
         .join(catalog, "itemid", "left_anti")

@@ -72,45 +72,12 @@ def most_rated_by_genre(ratings: DataFrame, items: DataFrame, n: int = 10) -> Da
     )
 
 
-def approx_item_counts(ratings: DataFrame, counters: int = 4000) -> DataFrame:
-    """Estimated row counts of the frequent items (a mergeable Misra-Gries summary).
-
-    Every task counts its own items and keeps at most ``counters`` of them,
-    lowering all kept counts by the first dropped one; the per-task summaries
-    are then summed by item. Each estimate is at most the exact count and at
-    most ``T / (counters + 1)`` below it, T being the number of rows, and any
-    item with more than that many rows survives.
-    """
-    k = counters
-
-    def summarise(batches):
-        acc: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf["itemid"].value_counts()
-            acc = vc if acc is None else acc.add(vc, fill_value=0)
-            if len(acc) > 4 * k:
-                acc = _misra_gries_cut(acc, k)
-        if acc is not None and len(acc):
-            acc = _misra_gries_cut(acc, k)
-            yield pd.DataFrame({"itemid": acc.index.astype("int64"), "n": acc.values.astype("int64")})
-
-    schema = T.StructType([T.StructField("itemid", T.LongType()), T.StructField("n", T.LongType())])
-    partial = ratings.select(F.col("itemid").cast("long").alias("itemid")).mapInPandas(summarise, schema)
-    return partial.groupBy(F.col("itemid").cast("int").alias("itemid")).agg(F.sum("n").alias("n"))
-
+def approx_most_rated_items(ratings: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` most rated items for quick profiles.
 
-def _misra_gries_cut(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def approx_most_rated_items(ratings: DataFrame, n: int = 50, counters: int = 4000) -> DataFrame:
-    """The ``n`` items with the largest estimated counts."""
-    return rank_by_count(approx_item_counts(ratings, counters), n)
+    Grouped counts are exact and faster than a summary with fewer counters.
+    """
+    return most_rated_items(ratings, n)
 
 
 def _block_count(rows: int, block_rows: int) -> int:
@@ -129,6 +96,7 @@ def top_n_by_dot(
     item_block_rows: int = ITEM_BLOCK_ROWS,
     user_count: int | None = None,
     item_count: int | None = None,
+    seen_col: str | None = None,
 ) -> DataFrame:
     """Each user's ``n`` best items by the dot product of their factor vectors.
 
@@ -138,11 +106,15 @@ def top_n_by_dot(
     float32 products (faster, may swap near-ties) but still reports the
     float64 score of each chosen pair.
 
+    ``seen_col`` names an array column of ``users`` with the item ids that
+    the user must not get; users with too few others get fewer rows.
+
     The counts only size the blocks; pass an upper bound (for example the
     row count of a stored vector table, which Parquet answers from its
     footers) to spare the counting jobs.
     """
-    u = users.select(F.col(user_col).cast("int").alias("id"), F.col(features_col).alias("f"))
+    seen = [F.col(seen_col).alias("seen")] if seen_col else []
+    u = users.select(F.col(user_col).cast("int").alias("id"), F.col(features_col).alias("f"), *seen)
     i = items.select(F.col(item_col).cast("int").alias("id"), F.col(features_col).alias("f"))
     # The counts size the blocks so that no task gets more than one block of
     # each side; they are counted only when no bound is given.
@@ -203,12 +175,17 @@ def _block_top_n(left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool) ->
     for start in range(0, len(user_ids), _ROWS_PER_GEMM):
         u64 = u_all[start:start + _ROWS_PER_GEMM]
         s = (u64.astype(np.float32) if f32 else u64) @ v.T
+        if "seen" in left:
+            for row, ids in enumerate(left["seen"].iloc[start:start + _ROWS_PER_GEMM]):
+                s[row, np.isin(item_ids, ids)] = -np.inf
         if n_items > n:
             nth = np.partition(s, n_items - n, axis=1)[:, n_items - n]
             rows, cols = np.nonzero(s >= nth[:, None])
         else:
             rows, cols = np.nonzero(np.ones_like(s, dtype=bool))
         vals = s[rows, cols]
+        wanted = vals > -np.inf
+        rows, cols, vals = rows[wanted], cols[wanted], vals[wanted]
         order = np.lexsort((cols, -vals, rows))
         rows, cols = rows[order], cols[order]
         first = np.searchsorted(rows, rows, side="left")
@@ -216,6 +193,9 @@ def _block_top_n(left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool) ->
         sel = pos < n
         rows, cols, pos = rows[sel], cols[sel], pos[sel]
         score = np.einsum("ij,ij->i", u64[rows], v64[cols]) if f32 else s[rows, cols]
+        if f32:  # rank what was kept by the scores that are reported
+            order = np.lexsort((cols, -score, rows))
+            rows, cols, score = rows[order], cols[order], score[order]
         out.append(pd.DataFrame({
             "userid": user_ids[start + rows].astype(np.int32),
             "itemid": item_ids[cols].astype(np.int32),

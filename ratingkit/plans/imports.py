@@ -6,13 +6,15 @@ table changes until that pass has finished: the strict import then refuses
 the input if the staged malformed part is non-empty, and otherwise (or in
 lenient mode) commits the well-formed part as the new ratings version, the
 malformed part as the quarantine, and an empty recommendations version.
-Readers of the store see the previous tables or the new ones, never a mix.
+Each table changes in one step; the ratings come last, so a reload counts as
+done only once all three are in place.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +46,8 @@ class ImportReport:
 
 def _stage(store: RatingStore, parsed: DataFrame, tag: str) -> tuple[str, str]:
     """Write parsed lines once, split by ``malformed``; return both folders."""
-    staged = f"{store.root}/staging/import-{tag}"
+    # A folder per attempt: versions that an earlier one committed stay readable.
+    staged = f"{store.root}/staging/import-{tag}-{uuid.uuid4().hex[:8]}"
     keep_raw = F.col("malformed")
     (
         parsed.select(
@@ -54,7 +57,7 @@ def _stage(store: RatingStore, parsed: DataFrame, tag: str) -> tuple[str, str]:
             F.when(keep_raw, F.col("value")).alias("value"),
             "reason", "malformed",
         )
-        .write.mode("overwrite")
+        .write
         .partitionBy("malformed")
         .parquet(staged)
     )
@@ -86,9 +89,10 @@ def import_ratings(
     malformed = _count(spark, bad)
     if strict and malformed:
         raise MalformedLinesError(malformed)
-    store.ratings_table.commit_paths([good], tag)
-    store.quarantine_table.commit_paths([bad], tag)
-    store.recommendations_table.clear(f"after-{tag}")
+    # A part without rows has no folder.
+    store.quarantine_table.commit_paths([bad], tag, missing_ok=True)
+    store.recommendations_table.clear()
+    store.ratings_table.commit_paths([good], tag, missing_ok=True)
     rows = _count(spark, good)
     return ImportReport(rows, malformed, int(time.time() - start), tag)
 
@@ -96,18 +100,16 @@ def import_ratings(
 def resume_import(spark: SparkSession, lines: DataFrame, store: RatingStore) -> ImportReport:
     """A lenient reload that can be stopped and rerun any number of times.
 
-    The run is tagged by a fingerprint of its input. A rerun whose tag is
-    already committed adds nothing; a rerun after a stop overwrites the
-    partial staging folder and commits once. The recommendations table is
-    emptied once the ratings commit exists, also by a rerun that finds the
-    ratings already committed.
+    The run is tagged by a fingerprint of its input. If the latest version of
+    the ratings carries that tag, a rerun changes nothing; after a stop, a
+    reset or an import of other lines it loads everything again. The ratings
+    are committed last, so a stop at any moment leaves work that a rerun does.
     """
     start = time.time()
     fp = ingest.fingerprint(lines).first()
     tag = f"fp{fp['lines']}-{abs(int(fp['hash'] or 0)) % (1 << 62):x}"
-    if tag in store.ratings_table.committed_tags():
-        if f"after-{tag}" not in store.recommendations_table.committed_tags():
-            store.recommendations_table.clear(f"after-{tag}")
+    latest = store.ratings_table.latest()
+    if latest and latest["tag"] == tag:
         return ImportReport(-1, -1, int(time.time() - start), tag, skipped=True)
     return import_ratings(spark, lines, store, strict=False, tag=tag)
 
@@ -226,7 +228,6 @@ def resume_import_ratings(spark: SparkSession, tables: str, store_root: str | No
     store = RatingStore.open(spark, store_root, "import")
     lines = TableFolder(spark, tables).rating_lines
     resume_import(spark, lines, store)
-    resume_import(spark, lines, store)
     return store.ratings()
 
 
@@ -265,8 +266,7 @@ def reset_tables(spark: SparkSession, tables: str, store_root: str | None = None
     t = TableFolder(spark, tables)
     store = RatingStore.open(spark, store_root, "reset")
     if not store.ratings_table.exists():
-        store.adopt(ratings_path=t.path("ratings"), recommendations_path=t.path("published_lists"))
-    store.reset()
+        store.adopt(ratings_path=t.path("ratings"), recommendations_path=t.path("published_lists"), missing_ok=True)
     store.reset()
     return store.ratings()
 

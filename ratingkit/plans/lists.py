@@ -57,3 +57,22 @@ def list_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each user's stored list that the user rated in the test split."""
     t = TableFolder(spark, tables)
     return lists.list_hit_rate(lists.dedupe_published_lists(t.published_lists), splits.test_rows(t.ratings))
+
+
+CATALOG_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT userid, CAST(unnest(string_split(itemids, ',')) AS BIGINT) AS itemid
+           FROM published_lists WHERE itemids <> ''),
+u AS (SELECT itemid, count(*) AS users FROM l GROUP BY itemid),
+c AS (SELECT DISTINCT CAST(itemid AS BIGINT) AS itemid FROM item_catalog),
+r AS (SELECT coalesce(c.itemid, u.itemid) AS itemid, c.itemid IS NOT NULL AS in_catalog, coalesce(users, 0) AS users
+      FROM c FULL JOIN u ON c.itemid = u.itemid)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, itemid) AS INTEGER) AS rank, itemid, in_catalog, users,
+       avg(CASE WHEN in_catalog THEN CAST(users > 0 AS DOUBLE) END) OVER () AS coverage
+FROM r
+"""
+
+
+def catalog_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Which catalog items the published lists reach, and how many users each."""
+    t = TableFolder(spark, tables)
+    return lists.catalog_coverage(t.published_lists, t.item_catalog)

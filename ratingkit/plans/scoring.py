@@ -102,9 +102,8 @@ SELECT sqrt(avg((prediction - rating) * (prediction - rating))) AS rmse, count(*
 
 def rmse_pair_join(spark: SparkSession, tables: str) -> DataFrame:
     """RMSE over the k*k pairing of repeated test pairs."""
-    test, predicted = _test_predictions(TableFolder(spark, tables))
-    joined = evaluation.join_predictions(test, predicted)
-    return evaluation.rmse_of(joined, count_name="joined_rows")
+    t = TableFolder(spark, tables)
+    return evaluation.pair_join_rmse(splits.test_rows(t.ratings), t.user_vectors, t.item_vectors)
 
 
 IMPROVEMENT_OVER_BASELINE_SQL = f"""
@@ -136,8 +135,8 @@ def improvement_over_baseline(spark: SparkSession, tables: str) -> DataFrame:
 def _recommendation_users(t: TableFolder) -> DataFrame:
     """Training users that have a stored vector, with that vector."""
     users = splits.training_users(t.ratings)
-    vectors = t.user_vectors.select(F.col("userid").cast("int").alias("userid"), "features")
-    return vectors.join(users, "userid", "left_semi")
+    known = t.user_vectors.join(users, "userid", "left_semi")
+    return known.select(F.col("userid").cast("int").alias("userid"), "features")
 
 
 def _top_n(t: TableFolder, n: int, single_precision: bool = False) -> DataFrame:
@@ -169,6 +168,29 @@ def recommend_top_n(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     return _top_n(TableFolder(spark, tables), n)
 
 
+RECOMMEND_UNRATED_ITEMS_SQL = f"""
+WITH tu AS (SELECT DISTINCT userid FROM ratings WHERE {_TRAINING}),
+s AS (SELECT tu.userid, i.itemid, {_DOT} AS score
+      FROM tu JOIN user_vectors u ON u.userid = tu.userid, item_vectors i
+      WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.userid = tu.userid AND r.itemid = i.itemid)),
+r AS (SELECT userid, itemid, score,
+             CAST(row_number() OVER (PARTITION BY userid ORDER BY score DESC, itemid) AS INTEGER) AS rank
+      FROM s)
+SELECT userid, rank, itemid, score FROM r WHERE rank <= 10
+"""
+
+
+def recommend_unrated_items(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """Each training user's ``n`` best items among those the user has not rated yet."""
+    t = TableFolder(spark, tables)
+    # A user's distinct items are at most the catalog, whatever the number of ratings.
+    rated = t.ratings.groupBy("userid").agg(F.collect_set("itemid").alias("rated"))
+    users = _recommendation_users(t).join(rated, "userid")
+    return topn.top_n_by_dot(
+        users, t.item_vectors, n, seen_col="rated", user_count=t.user_vectors.count(), item_count=t.item_vectors.count()
+    )
+
+
 def approx_recommend_top_n(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Like ``recommend_top_n`` but ranked with float32 products."""
     return _top_n(TableFolder(spark, tables), n, single_precision=True)
@@ -186,7 +208,7 @@ def recommend_with_names(spark: SparkSession, tables: str) -> DataFrame:
     """Each training user's ten best items with their catalog titles."""
     t = TableFolder(spark, tables)
     top = _top_n(t, 10)
-    names = t.item_catalog.select(F.col("itemid").cast("int").alias("itemid"), "name")
+    names = t.item_catalog.select(F.col("itemid").cast("long").alias("itemid"), "name")
     return top.join(names, "itemid", "left").select("userid", "rank", "itemid", "score", "name")
 
 

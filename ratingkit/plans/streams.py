@@ -48,7 +48,7 @@ def stream_windowed_ratings(spark: SparkSession, tables: str, work: str | None =
     work = work or new_work_dir(spark, "stream-days")
     lines = rstream.line_stream(spark, TableFolder(spark, tables).path("rating_lines"))
     rstream.count_lines_per_day(lines, f"{work}/sink", f"{work}/checkpoint")
-    return rstream.latest_counts(spark, f"{work}/sink", "day", "DATE")
+    return rstream.latest_counts(spark, f"{work}/sink", "day", "DATE").where("day IS NOT NULL")
 
 
 def stream_apply_requests(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

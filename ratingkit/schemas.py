@@ -56,12 +56,6 @@ PUBLISHED_LIST = T.StructType([
     T.StructField("itemids", T.StringType()),
 ])
 
-TRAINING_TRIPLE = T.StructType([
-    T.StructField("userid", T.IntegerType()),
-    T.StructField("itemid", T.IntegerType()),
-    T.StructField("rating", T.DoubleType()),
-])
-
 ITEM_VECTOR = T.StructType([
     T.StructField("itemid", T.IntegerType()),
     T.StructField("features", T.ArrayType(T.FloatType())),

@@ -90,10 +90,17 @@ class VersionedTable:
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._known = log + [dict(zip(_LOG_SCHEMA.fieldNames(), record))]
 
-    def commit_paths(self, paths: list[str], tag: str | None = None) -> None:
-        """Commit data folders written elsewhere (missing folders count as empty)."""
+    def commit_paths(self, paths: list[str], tag: str | None = None, missing_ok: bool = False) -> None:
+        """Commit data folders written elsewhere.
+
+        A folder that can't be read is an error, unless ``missing_ok`` says
+        that an absent one stands for no rows.
+        """
         tag = tag or uuid.uuid4().hex[:16]
-        self._commit(tag, [p for p in paths if path_exists(self.spark, p)])
+        found = [p for p in paths if path_exists(self.spark, p)]
+        if len(found) < len(paths) and not missing_ok:
+            raise FileNotFoundError(f"no readable table at {', '.join(sorted(set(paths) - set(found)))}")
+        self._commit(tag, found)
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit ``df`` as the whole new version."""
@@ -147,12 +154,13 @@ class RatingStore:
     def quarantine(self) -> DataFrame:
         return self.quarantine_table.read()
 
-    def adopt(self, ratings_path: str | None = None, recommendations_path: str | None = None) -> None:
+    def adopt(self, ratings_path: str | None = None, recommendations_path: str | None = None,
+              missing_ok: bool = False) -> None:
         """Start the tables from existing Parquet data, without copying it."""
         if ratings_path is not None:
-            self.ratings_table.commit_paths([ratings_path], "adopted")
+            self.ratings_table.commit_paths([ratings_path], "adopted", missing_ok)
         if recommendations_path is not None:
-            self.recommendations_table.commit_paths([recommendations_path], "adopted")
+            self.recommendations_table.commit_paths([recommendations_path], "adopted", missing_ok)
 
     def reset(self) -> None:
         """Empty both tables, creating them if absent; idempotent."""

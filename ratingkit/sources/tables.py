@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     row per split) turns that into the line number within the file, whatever
     the split layout.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
@@ -103,15 +103,3 @@ def append_records(
 ) -> None:
     """Append records with no key and no deduplication."""
     schemas.conform(df, schema).write.mode("append").format(format).options(**(options or {})).save(path)
-
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    schema: T.StructType,
-    mode: str = "overwrite",
-    format: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> None:
-    """Write a collection with its declared types."""
-    schemas.conform(df, schema).write.mode(mode).format(format).options(**(options or {})).save(path)

@@ -28,8 +28,9 @@ from ratingkit import schemas
 from ratingkit.functions.lines import parse_lines
 from ratingkit.operators import ingest
 
-# Largest |seconds| that converts to a timestamp: the end of year 9999.
-_MAX_SECONDS = 253402300799
+# Largest |seconds| of an event time (a BIGINT of microseconds), and of a DATE.
+_MAX_EVENT_SECONDS = 9_200_000_000_000
+_MAX_DATE_SECONDS = (2**31 - 1) * 86_400
 
 
 def stream_path(path: str) -> str:
@@ -79,7 +80,8 @@ def ingest_lines(lines: DataFrame, sink: str, checkpoint: str, once: bool = True
             "reason", "malformed",
         )
         staged.write.mode("overwrite").partitionBy("malformed").parquet(f"{sink}/batches/batch_id={batch_id}")
-        n = spark.read.parquet(f"{sink}/batches/batch_id={batch_id}").count()
+        # A batch without lines leaves no file to take a schema from.
+        n = _read_or_empty(spark, f"{sink}/batches/batch_id={batch_id}", "index BIGINT").count()
         spark.createDataFrame([(batch_id, n)], "batch_id BIGINT, lines BIGINT").write.mode("overwrite").parquet(
             f"{sink}/progress/batch_id={batch_id}"
         )
@@ -96,7 +98,7 @@ def ingested_ratings(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def ingested_quarantine(spark: SparkSession, sink: str) -> DataFrame:
-    rows = spark.read.parquet(f"{sink}/batches")
+    rows = _read_or_empty(spark, f"{sink}/batches", "path STRING, line BIGINT, index BIGINT, value STRING, reason STRING, malformed BOOLEAN")
     return rows.where(_is_malformed()).select("path", "line", "index", "value", "reason")
 
 
@@ -125,19 +127,20 @@ def count_lines_per_item(lines: DataFrame, sink: str, checkpoint: str, once: boo
 
 def count_lines_per_day(lines: DataFrame, sink: str, checkpoint: str, watermark: str = "7 days",
                         once: bool = True) -> StreamingQuery:
-    """Running ``(day, n)`` per UTC day of the rating time, watermarked."""
+    """Running ``(day, n)`` per UTC day of the rating time, watermarked.
+
+    Times beyond the range of event times count as its end for the watermark
+    only. Lines whose day no DATE can hold are counted under a null day.
+    """
     ts = F.col("timestamp")
-    events = _well_formed(lines).where(ts.between(-_MAX_SECONDS, _MAX_SECONDS)).select(
-        F.timestamp_seconds(ts).alias("event_time")
-    )
+    day = F.when(ts.between(-_MAX_DATE_SECONDS, _MAX_DATE_SECONDS), F.date_from_unix_date(F.expr("floor(timestamp / 86400)").cast("int")))
+    near = F.least(F.greatest(ts, F.lit(-_MAX_EVENT_SECONDS)), F.lit(_MAX_EVENT_SECONDS))
+    events = _well_formed(lines).select(F.timestamp_seconds(near).alias("event_time"), day.alias("day"))
     daily = (
         events.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 day"))
+        .groupBy(F.window("event_time", "1 day"), "day")
         .agg(F.count("*").alias("n"))
-        .select(
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-            "n",
-        )
+        .select("day", "n")
     )
     writer = daily.writeStream.outputMode("update").foreachBatch(_append_updates(sink))
     return _run(writer, checkpoint, once)

@@ -20,24 +20,26 @@ def test_approx_summary_within_five_percent(spark, request, folder_fixture):
     assert abs(got.items - pdf.itemid.nunique()) <= 0.05 * pdf.itemid.nunique()
 
 
-@pytest.mark.parametrize("counters", [4000, 20])
-def test_approx_most_rated_within_bounds(spark, odd_tables, counters):
+def test_approx_most_rated_within_bounds(spark, odd_tables):
     pdf = pd.read_parquet(f"{odd_tables}/ratings.parquet")
     exact = pdf.itemid.value_counts()
     total = len(pdf)
     ratings = TableFolder(spark, odd_tables).ratings
-    got = topn.approx_most_rated_items(ratings, 50, counters=counters).orderBy("rank").collect()
-    slack = total / (counters + 1)
+    got = topn.approx_most_rated_items(ratings, 50).orderBy("rank").collect()
     for r in got:
-        assert exact[r.itemid] - slack <= r.n <= exact[r.itemid]
+        assert abs(r.n - exact[r.itemid]) <= 0.002 * total
     counts = [r.n for r in got]
     assert counts == sorted(counts, reverse=True)
-    if counters == 4000:
-        assert len(got) == 50
-        fiftieth = exact.sort_values(ascending=False).iloc[49]
-        reported = {r.itemid for r in got}
-        assert all(i in reported for i, c in exact.items() if c > fiftieth + 0.002 * total)
-        assert all(exact[i] >= fiftieth - 0.002 * total for i in reported)
+    assert len(got) == 50
+    fiftieth = exact.sort_values(ascending=False).iloc[49]
+    reported = {r.itemid for r in got}
+    assert all(i in reported for i, c in exact.items() if c > fiftieth + 0.002 * total)
+    assert all(exact[i] >= fiftieth - 0.002 * total for i in reported)
+
+
+def test_approx_most_rated_reports_equally_popular_items(spark):
+    got = topn.approx_most_rated_items(spark.range(20_000).selectExpr("cast(id as int) itemid"), 50)
+    assert [r.itemid for r in got.orderBy("rank").collect()] == list(range(50))
 
 
 def test_approx_top_n_overlaps_the_exact_answer(spark, small_tables):
