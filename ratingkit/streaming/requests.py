@@ -1,6 +1,6 @@
 """Streaming replay of the request log onto the keyed rating documents.
 
-Each micro-batch is applied with the same fold as the batch replay and
+Each micro-batch is applied like a batch replay and
 committed as the next version of the document table, tagged by the batch
 id. Progress (the stream checkpoint) and state (the committed versions) are
 tied together by that tag: a batch replayed after a restart finds its
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingkit import schemas
-from ratingkit.operators import keyed
+from ratingkit.operators import keyed, replay
 from ratingkit.sources.store import VersionedTable
 from ratingkit.streaming.ratings import _run, stream_path
 
@@ -52,13 +52,8 @@ def apply_request_stream(
         docs = table.read()
         keyed.parse_requests(fresh).write.mode("overwrite").parquet(f"{table.root}/_parsed/batch_id={batch_id}")
         parsed = spark.read.parquet(f"{table.root}/_parsed/batch_id={batch_id}")
-        staged = f"{table.root}/_fold/batch_id={batch_id}"
-        keyed.fold_writes(docs, parsed).write.mode("overwrite").parquet(staged)
-        folded = spark.read.parquet(staged)
-        outcomes = keyed.outcomes_from(folded).unionByName(
-            keyed.passive_outcomes(docs, parsed, folded).select(*[f.name for f in keyed.OUTCOME.fields])
-        )
-        outcomes.write.mode("overwrite").parquet(f"{outcomes_root}/batch_id={batch_id}")
-        table.replace(keyed.snapshot_from(docs, parsed, folded), tag)
+        staged = f"{outcomes_root}/batch_id={batch_id}"
+        replay.replay(docs, parsed).write.mode("overwrite").parquet(staged)
+        table.replace(replay.next_snapshot(docs, spark.read.parquet(staged)), tag)
 
     return _run(requests.writeStream.foreachBatch(write_batch), checkpoint, once)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from ratingkit import schemas
 from ratingkit.config import new_work_dir
-from ratingkit.operators import ingest, keyed
+from ratingkit.operators import ingest, keyed, replay
 from ratingkit.sources.store import VersionedTable
 from ratingkit.streaming import ratings as rstream
 from ratingkit.streaming import requests as qstream
@@ -113,7 +113,7 @@ def test_stream_requests_equal_batch_replay_with_retries_across_batches(spark):
     got = sorted(tuple(r) for r in table.read().collect())
     all_reqs = spark.createDataFrame(reqs, schemas.DOC_REQUEST)
     parsed = keyed.parse_requests(all_reqs)
-    folded = keyed.replay(docs, parsed)
-    want = sorted(tuple(r) for r in keyed.snapshot_from(docs, parsed, folded).collect())
+    replayed = replay.replay(docs, parsed)
+    want = sorted(tuple(r) for r in replay.next_snapshot(docs, replayed).collect())
     assert got == want
     assert dict((r[0], r[1]) for r in got)["a"] == 3
