@@ -15,9 +15,12 @@ def parse_rating_lines(lines: DataFrame, offset: int = 0) -> DataFrame:
     """Every line with its global ``index``, parsed fields, ``malformed`` and ``reason``.
 
     ``index`` is the position among all lines by (path, line), malformed
-    lines included, plus ``offset``; fields are null on malformed lines.
+    lines included, plus ``offset``. Fields are null on malformed lines, the
+    raw ``value`` on all others.
     """
-    numbered = parse_lines(number_lines(lines, offset=offset))
+    # Parsed first, so that only the text of malformed lines moves in the numbering.
+    parsed = parse_lines(lines).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    numbered = number_lines(parsed, offset=offset, counted=lines)
     return numbered.select(
         "path", "line", "index", *_FIELDS, F.col("reason").isNotNull().alias("malformed"), "reason", "value"
     )

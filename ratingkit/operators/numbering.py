@@ -32,10 +32,16 @@ def number_lines(
     index_col: str = "index",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     offset: int = 0,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``index``: the row's global position by (path, line), plus ``offset``."""
-    bucketed = lines.withColumn("_bucket", F.floor(F.col(line_col) / F.lit(bucket_width)))
-    counts = bucketed.groupBy(path_col, "_bucket").agg(F.count("*").alias("_n"))
+    """Add ``index``: the row's global position by (path, line), plus ``offset``.
+
+    ``counted`` holds the same paths and lines as ``lines`` and is cheaper to
+    read; the rows per bucket are then counted there.
+    """
+    bucket = F.floor(F.col(line_col) / F.lit(bucket_width))
+    bucketed = lines.withColumn("_bucket", bucket)
+    counts = (lines if counted is None else counted).groupBy(path_col, bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
     before = Window.unboundedPreceding, -1
     files = (
         counts.groupBy(path_col)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratingkit.functions.vectors import dot
 from ratingkit.schemas import GENRES
 
 USER_BLOCK_ROWS = 4096
@@ -97,6 +98,7 @@ def top_n_by_dot(
     user_count: int | None = None,
     item_count: int | None = None,
     seen_col: str | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each user's ``n`` best items by the dot product of their factor vectors.
 
@@ -109,6 +111,9 @@ def top_n_by_dot(
     ``seen_col`` names an array column of ``users`` with the item ids that
     the user must not get; users with too few others get fewer rows.
 
+    ``decimals`` rounds scores before they are ranked, so that near-equal
+    ones are ties.
+
     The counts only size the blocks; pass an upper bound (for example the
     row count of a stored vector table, which Parquet answers from its
     footers) to spare the counting jobs.
@@ -136,7 +141,7 @@ def top_n_by_dot(
     f32 = single_precision
 
     def best_of_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_n(left, right, keep, f32)
+        return _block_top_n(left, right, keep, f32, decimals)
 
     schema = T.StructType([
         T.StructField("userid", T.IntegerType()),
@@ -159,7 +164,27 @@ def top_n_by_dot(
     )
 
 
-def _block_top_n(left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool) -> pd.DataFrame:
+def most_similar(vectors: DataFrame, n: int = 10) -> DataFrame:
+    """Each item's ``n`` other items by cosine similarity: (itemid, rank, similar_itemid, similarity).
+
+    Similarities are rounded to 8 decimals and ties go to the lower id. Items
+    with a vector of zeros are left out.
+    """
+    length = F.sqrt(dot("features", "features"))
+    unit = vectors.withColumn("length", length).where("length > 0").select(
+        "itemid", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("features"),
+        F.array("itemid").alias("itself"),
+    )
+    count = vectors.count()
+    top = top_n_by_dot(unit, unit, n, user_col="itemid", seen_col="itself", decimals=8, user_count=count, item_count=count)
+    return top.select(
+        F.col("userid").alias("itemid"), "rank", F.col("itemid").alias("similar_itemid"), F.col("score").alias("similarity")
+    )
+
+
+def _block_top_n(
+    left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool, decimals: int | None = None
+) -> pd.DataFrame:
     empty = pd.DataFrame({"userid": pd.Series([], dtype="int32"), "itemid": pd.Series([], dtype="int32"),
                           "score": pd.Series([], dtype="float64"), "pos": pd.Series([], dtype="int32")})
     if left.empty or right.empty:
@@ -175,6 +200,8 @@ def _block_top_n(left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool) ->
     for start in range(0, len(user_ids), _ROWS_PER_GEMM):
         u64 = u_all[start:start + _ROWS_PER_GEMM]
         s = (u64.astype(np.float32) if f32 else u64) @ v.T
+        if decimals is not None:
+            s = np.round(s, decimals) + 0.0  # no negative zeros
         if "seen" in left:
             for row, ids in enumerate(left["seen"].iloc[start:start + _ROWS_PER_GEMM]):
                 s[row, np.isin(item_ids, ids)] = -np.inf

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.operators import evaluation, lists, splits, topn
+from ratingkit.config import new_work_dir
+from ratingkit.operators import evaluation, lists, newusers, splits, topn
 from ratingkit.sources.store import RatingStore
 from ratingkit.sources.tables import TableFolder
 
@@ -231,3 +232,24 @@ def publish_recommendations(spark: SparkSession, tables: str, store_root: str |
     store = RatingStore.open(spark, store_root, "publish")
     store.publish(lists.lists_from_ranks(top))
     return store.recommendations()
+
+
+def recommend_for_new_users(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """The ten best items of each user who has ratings but no stored vector.
+
+    Their vectors are fitted to their own training ratings, the item vectors
+    staying as they are. Their lists replace earlier ones in the store's
+    recommendations table; the lists of all other users stay.
+    """
+    t = TableFolder(spark, tables)
+    observed = splits.training_triples(t.ratings).join(t.user_vectors, "userid", "left_anti")
+    users = newusers.fit_user_vectors(observed, t.item_vectors)
+    staged = new_work_dir(spark, "new-users")
+    topn.top_n_by_dot(users, t.item_vectors, 10, decimals=8).write.parquet(staged)
+    top = spark.read.parquet(staged)
+    store = RatingStore.open(spark, store_root, "publish")
+    if not store.recommendations_table.exists():
+        store.adopt(recommendations_path=t.path("published_lists"))
+    others = store.recommendations().join(top.select("userid").distinct(), "userid", "left_anti")
+    store.publish(others.unionByName(lists.lists_from_ranks(top)))
+    return top

@@ -8,7 +8,8 @@ data folders plus a commit log:
   a fingerprint of the input), and is overwritten whole if a killed attempt
   left part of it behind;
 - only after that write succeeds is a one-row commit record added to
-  ``_log``, naming the data folders that make up the new version;
+  ``_log``, naming the data folders that the new version adds, and whether it
+  keeps those of the version before;
 - readers resolve the latest commit record, so they see either the previous
   version or the complete new one, never a partial write;
 - a rerun that finds its tag already committed can skip its work.
@@ -32,7 +33,8 @@ from ratingkit.config import new_work_dir
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tag", T.StringType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
+    T.StructField("paths", T.ArrayType(T.StringType())),  # folders that this version adds
+    T.StructField("appends", T.BooleanType()),  # whether it keeps the previous version's folders
     T.StructField("committed_at", T.StringType()),
 ])
 
@@ -71,22 +73,31 @@ class VersionedTable:
     def committed_tags(self) -> set[str]:
         return {r["tag"] for r in self._log()}
 
+    def paths(self) -> list[str]:
+        """The data folders of the latest version, oldest first."""
+        added = []
+        for record in reversed(self._log()):
+            added.append(record["paths"])
+            if not record["appends"]:
+                break
+        return [path for paths in reversed(added) for path in paths]
+
     def read(self) -> DataFrame:
         """The latest committed version; an empty typed frame if none."""
-        head = self.latest()
-        if head is None or not head["paths"]:
+        paths = self.paths()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return schemas.conform(self.spark.read.schema(self.schema).parquet(*head["paths"]), self.schema)
+        return schemas.conform(self.spark.read.schema(self.schema).parquet(*paths), self.schema)
 
     def _write_data(self, df: DataFrame, tag: str) -> str:
         path = f"{self.root}/data-{tag}"
         schemas.conform(df, self.schema).write.mode("overwrite").parquet(path)
         return path
 
-    def _commit(self, tag: str, paths: list[str]) -> None:
+    def _commit(self, tag: str, paths: list[str], appends: bool = False) -> None:
         log = self._log()
         version = log[-1]["version"] + 1 if log else 0
-        record = (version, tag, paths, _dt.datetime.now(_dt.timezone.utc).isoformat())
+        record = (version, tag, paths, appends, _dt.datetime.now(_dt.timezone.utc).isoformat())
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._known = log + [dict(zip(_LOG_SCHEMA.fieldNames(), record))]
 
@@ -110,9 +121,7 @@ class VersionedTable:
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit a version holding the current rows plus ``df``."""
         tag = tag or uuid.uuid4().hex[:16]
-        head = self.latest()
-        previous = list(head["paths"]) if head else []
-        self._commit(tag, previous + [self._write_data(df, tag)])
+        self._commit(tag, [self._write_data(df, tag)], appends=True)
 
     def clear(self, tag: str | None = None) -> None:
         """Commit an empty version (the table exists with its types)."""
