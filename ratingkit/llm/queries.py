@@ -68,7 +68,7 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model that learnt from four fifths of the labels."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    scored = toxicity.with_toxicity(docs, _table(spark, folder, "labels"), learn=~_held_out("doc_id"))
+    scored = toxicity.with_toxicity(docs, _table(spark, folder, "labels"), learn=~_held_out("doc_id"), keep_text=False)
     return scored.select(
         "doc_id", _held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "threshold", "toxic",

@@ -4,30 +4,37 @@ Words are hashed to embeddings. Filters over one, two and three neighbouring
 words slide along the whole text, and each keeps its strongest response; a
 logistic layer turns the responses into a score. The model is trained with
 NumPy on a bounded sample of labelled documents and then scores all documents
-in their partitions.
+in their partitions. All labelled documents that training did not use set the
+thresholds, by histograms of their scores.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from ratingkit.llm.frames import append_columns, text_bytes, without, words_of
+from ratingkit.llm.frames import append_columns, staged, text_bytes, without, words_of
 
 #: Labelled documents of each class to learn from at most, and the characters
 #: that such a document may have. Scoring has no such bounds.
 CLASS_SAMPLE = 2_500
 SAMPLE_CHARACTERS = 40_000
 
-#: Share of the sample that sets the thresholds, and the labelled documents of
-#: a language, of each class, below which it uses the general threshold.
+#: Share of the labelled documents of a language and class that is kept from
+#: training at least, and the documents of each class that a language needs to
+#: get a threshold of its own.
 CALIBRATION_SHARE = 0.2
 LANGUAGE_MINIMUM = 30
 
+#: Histogram bins for each unit of log-odds.
+ODDS_BINS = 50
+
 BUCKETS = 1 << 16
 EMBEDDING = 16
 STEM_BYTES = 4
@@ -137,8 +144,8 @@ class TextClassifier:
                 steps[1 + n][j] += vectors[at].T * own
                 steps[0] += [(row[at], (kernel[j] * own).T) for row in words]
 
-    def score(self, words: np.ndarray, table: np.ndarray) -> float:
-        """Between 0 and 1, over the whole text."""
+    def log_odds(self, words: np.ndarray, table: np.ndarray) -> float:
+        """How much speaks for toxic, between -30 and 30, over the whole text."""
         pooled = np.full(len(WIDTHS) * FILTERS, -np.inf, np.float32)
         for at in range(0, words.shape[1] - max(WIDTHS) + 1, _WORDS_AT_ONCE):
             part = words[:, at : at + _WORDS_AT_ONCE + max(WIDTHS) - 1]
@@ -153,28 +160,36 @@ class TextClassifier:
                 found.append(response.max(axis=0))
                 first += width * FILTERS
             pooled = np.maximum(pooled, np.concatenate(found))
-        z = float(np.maximum(pooled + self.bias, 0) @ self.weights) + self.offset
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        return float(np.clip(float(np.maximum(pooled + self.bias, 0) @ self.weights) + self.offset, -30, 30))
+
 
+def best_threshold(bins: dict[int, list[int]]) -> float:
+    """The log-odds at which to cut, for the fewest errors with each class counting alike.
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors, each class counting alike; midway between two scores."""
-    order = np.argsort(scores)
-    scores, labels = scores[order], labels[order]
-    missed = np.concatenate([[0], np.cumsum(labels)]) / max(labels.sum(), 1)
-    false = np.concatenate([[0], np.cumsum(1 - labels)]) / max((1 - labels).sum(), 1)
-    errors = missed + 1 - false
+    ``bins`` has the documents of class 0 and 1 in each bin; the cut is midway
+    between two bins that have documents.
+    """
+    order = np.array(sorted(bins))
+    plain, toxic = np.array([bins[b] for b in order], np.float64).T
+    missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
+    false = 1 - np.concatenate([[0], np.cumsum(plain)]) / plain.sum()
+    errors = missed + false
     best = np.flatnonzero(errors <= errors.min() + 1e-9)
-    edges = np.concatenate([[0], (scores[1:] + scores[:-1]) / 2, [1]])
-    return float(edges[best[len(best) // 2]])
+    edges = np.concatenate([[order[0]], (order[1:] + order[:-1] + 1) / 2, [order[-1] + 1]])
+    return float(edges[best[len(best) // 2]]) / ODDS_BINS
+
+
+def usable_labels(labels: DataFrame, learn: Column, doc_id: str, label: str) -> DataFrame:
+    """(__id, label) of each document that may be learnt from."""
+    usable = labels.where(learn & F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
+    return usable.groupBy(F.col(doc_id).alias("__id")).agg(F.max(label).alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str, text: str, lang: str, label: str) -> list:
-    """(text, lang, label) of at most ``CLASS_SAMPLE`` labelled documents of each class."""
-    usable = labels.where(learn & F.col(label).isin(0, 1)).groupBy(doc_id).agg(F.max(label).alias("label"))
+def labelled_sample(docs: DataFrame, usable: DataFrame, doc_id: str, text: str, lang: str) -> list:
+    """(id, text, lang, label) of at most ``CLASS_SAMPLE`` labelled documents of each class."""
     # Ids are drawn with a margin, as some have no document or one that is too long.
-    drawn = [usable.where(F.col("label") == c).orderBy(F.xxhash64(doc_id), doc_id).limit(2 * CLASS_SAMPLE) for c in (0, 1)]
-    chosen = drawn[0].union(drawn[1]).withColumnRenamed(doc_id, "__id")
+    drawn = [usable.where(F.col("label") == c).orderBy(F.xxhash64("__id"), "__id").limit(2 * CLASS_SAMPLE) for c in (0, 1)]
+    chosen = drawn[0].union(drawn[1])
     rows = (
         docs.join(F.broadcast(chosen), docs[doc_id] == chosen["__id"])  # 4 * CLASS_SAMPLE rows at most
         .where(F.length(text) <= SAMPLE_CHARACTERS)
@@ -184,37 +199,61 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: s
     return parts[0].union(parts[1]).collect()
 
 
-def train(sample: list) -> tuple[TextClassifier, dict[str, float]]:
-    """A model whose general threshold is 0.5, and the thresholds of single languages."""
+def training_part(sample: list, labelled: dict[tuple, int]) -> list:
+    """The rows of the sample to train on; the others are kept to set thresholds.
+
+    ``labelled`` counts all labelled documents by language and class. Where
+    enough of them are outside the sample, all of it is for training. Where
+    labels are few, up to half of a language and class is kept.
+    """
+    groups: dict[tuple, dict] = {}
+    for row in sample:
+        groups.setdefault((row.lang, row.label), {}).setdefault(row.id, []).append(row)
+    used = []
+    for group, own in groups.items():
+        wanted = max(LANGUAGE_MINIMUM, math.ceil(CALIBRATION_SHARE * labelled[group]))
+        outside = labelled[group] - sum(map(len, own.values()))
+        kept = min(max(wanted - outside, 0), len(own) // 2)
+        used += [row for rows in list(own.values())[kept:] for row in rows]
+    return used
+
+
+def train(rows: list) -> TextClassifier:
+    """A model that learnt from (text, label) rows; with one class or none it scores all texts alike."""
     buckets, model = WordBuckets(), TextClassifier()
-    texts = [buckets.of((r.text or "").encode()) for r in sample]
-    labels = np.array([r.label for r in sample], np.int64)
-    order = np.random.default_rng(1).permutation(len(sample))
+    labels = np.array([r.label for r in rows], np.int64)
     if len(np.unique(labels)) < 2:
         model.weights[:] = 0
         model.offset = 5.0 if len(labels) and labels[0] else -5.0
-        return model, {}
-    cut = int(len(order) * CALIBRATION_SHARE)
-    held, used = order[:cut], order[cut:]
-    model.fit([texts[i] for i in used], labels[used])
-    table = model.table()
-    scores = np.array([model.score(texts[i], table) for i in held])
-    if len(np.unique(labels[held])) == 2:
-        level = np.clip(best_threshold(scores, labels[held]), 1e-6, 1 - 1e-6)
-        shift = np.log(level / (1 - level))
-        model.offset -= float(shift)
-        scores = 1 / (1 + np.exp(shift) * (1 / np.clip(scores, 1e-9, 1) - 1))
-    thresholds = {}
-    for lang in {sample[i].lang for i in held} - {None}:
-        own = np.array([sample[i].lang == lang for i in held])
-        if min(np.bincount(labels[held][own], minlength=2)) >= LANGUAGE_MINIMUM:
-            thresholds[lang] = best_threshold(scores[own], labels[held][own])
-    return model, thresholds
+        return model
+    order = np.random.default_rng(1).permutation(len(rows))
+    model.fit([buckets.of((rows[i].text or "").encode()) for i in order], labels[order])
+    return model
+
+
+def thresholds(scored: DataFrame, lang: str) -> tuple[float, dict[str, float]]:
+    """The general cut and those of single languages, as log-odds, from rows with ``__odds`` and ``label``."""
+    counts = scored.groupBy(
+        F.col(lang).alias("lang"), F.floor(F.col("__odds") * ODDS_BINS).cast("int").alias("bin"), "label"
+    ).count()
+    every: dict[int, list[int]] = {}
+    by_lang: dict[str, dict[int, list[int]]] = {}
+    for r in counts.collect():  # at most 60 * ODDS_BINS bins for each language and class
+        for bins in (every, by_lang.setdefault(r.lang, {})):
+            bins.setdefault(r.bin, [0, 0])[r.label] += r["count"]
+
+    def least(bins: dict[int, list[int]]) -> int:
+        return min(sum(n[c] for n in bins.values()) for c in (0, 1))
+
+    return (
+        best_threshold(every) if least(every) else 0.0,
+        {k: best_threshold(b) for k, b in by_lang.items() if k is not None and least(b) >= LANGUAGE_MINIMUM},
+    )
 
 
 def with_toxicity(
     docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-    doc_id: str = "doc_id", text: str = "text", lang: str = "lang", label: str = "toxic",
+    doc_id: str = "doc_id", text: str = "text", lang: str = "lang", label: str = "toxic", keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with ``toxicity`` (DOUBLE, 0 to 1), ``threshold`` (DOUBLE) and ``toxic`` (BOOLEAN).
 
@@ -224,16 +263,29 @@ def with_toxicity(
     language has too few labels. Null and empty texts get a low score like any
     text without telling words. With labels of one class only, or none, all
     documents score alike. Columns of ``docs`` with the new names are replaced.
+    The scored rows are written once, without their texts unless ``keep_text``.
     """
-    sample = labelled_sample(docs, labels, F.lit(True) if learn is None else learn, doc_id, text, lang, label)
-    model, thresholds = train(sample)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark = docs.sparkSession
+    usable = staged(usable_labels(labels, F.lit(True) if learn is None else learn, doc_id, label), "toxicity-labels")
+    found = docs.select(F.col(doc_id).alias("__id"), F.col(lang).alias("lang")).join(usable, "__id")
+    labelled = {(r.lang, r.label): r["count"] for r in found.groupBy("lang", "label").count().collect()}
+    used = training_part(labelled_sample(docs, usable, doc_id, text, lang), labelled)
+    shared = spark.sparkContext.broadcast(train(used))
 
     def start():
         model, buckets = shared.value, WordBuckets()
         table = model.table()
-        return lambda batch: [[model.score(buckets.of(raw), table) for raw in text_bytes(batch, text)]]
-
-    scored = append_columns(without(docs, ["threshold", "toxic"]), "toxicity double", start)
-    cut = F.coalesce(*[F.when(F.col(lang) == k, v) for k, v in sorted(thresholds.items())], F.lit(0.5))
-    return scored.withColumn("threshold", cut).withColumn("toxic", F.col("toxicity") >= F.col("threshold"))
+        return lambda batch: [[model.log_odds(buckets.of(raw), table) for raw in text_bytes(batch, text)]]
+
+    scored = append_columns(without(docs, ["toxicity", "threshold", "toxic"]), "__odds double", start)
+    scored = staged(scored if keep_text else scored.drop(text), "toxicity-scores")
+    learnt = spark.createDataFrame([(i,) for i in {r.id for r in used}], StructType([StructField("__id", docs.schema[doc_id].dataType)]))
+    unseen = usable.join(F.broadcast(learnt), "__id", "left_anti")  # 2 * CLASS_SAMPLE rows at most
+    odds = scored.select(F.col(doc_id).alias("__id"), F.col(lang).alias("lang"), "__odds")
+    general, own = thresholds(odds.join(unseen, "__id"), "lang")
+
+    cut = F.coalesce(*[F.when(F.col(lang) == k, 1 / (1 + math.exp(general - v))) for k, v in sorted(own.items())], F.lit(0.5))
+    return (
+        scored.withColumn("toxicity", 1 / (1 + F.exp(general - F.col("__odds")))).drop("__odds")
+        .withColumn("threshold", cut).withColumn("toxic", F.col("toxicity") >= F.col("threshold"))
+    )

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ratingkit.llm import (
@@ -167,6 +168,34 @@ def test_classifier_finds_held_out_toxic_texts(spark, documents):
     assert np.mean([(r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in held]) > 0.95
 
 
+def test_all_labels_outside_training_set_thresholds(spark, documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "CLASS_SAMPLE", 60)
+    rng = random.Random(9)
+    plain = [f"word{i}" for i in range(50)]
+    # A made-up corpus in which one text in ten is Spanish: some 6 of each class in the sample, 40 outside.
+    texts = [" ".join(rng.choices(plain, k=20) + ["vilething"] * (i % 2)) for i in range(900)]
+    docs = documents(texts).withColumn("lang", F.when(F.col("doc_id") % 20 < 2, "es").otherwise("en"))
+    marks = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, toxic int")
+    calibrated = []
+    found = toxicity.thresholds
+
+    def watched(scored, lang):
+        calibrated.append((scored.count(), found(scored, lang)))
+        return calibrated[-1][1]
+
+    monkeypatch.setattr(toxicity, "thresholds", watched)
+    rows = toxicity.with_toxicity(docs, marks).collect()
+    assert [(n, sorted(own)) for n, (_, own) in calibrated] == [(900 - 120, ["en", "es"])]
+    assert np.mean([r.toxic == bool(r.doc_id % 2) for r in rows]) > 0.95
+
+
+def test_few_labels_are_shared_between_training_and_thresholds():
+    rows = [Row(id=i, text="", lang="fr" if i < 72 else "en", label=1) for i in range(351)]
+    used = toxicity.training_part(rows, {("fr", 1): 72, ("en", 1): 279})
+    assert [sum(r.lang == k for r in used) for k in ("fr", "en")] == [72 - 30, 279 - 56]
+    assert toxicity.training_part(rows, {("fr", 1): 1000, ("en", 1): 9000}) == rows
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.with_toxicity(documents(ODD), none).where("toxic").count() == 0
