@@ -175,20 +175,19 @@ def plan_mix(
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
-    A document that the mix takes r times gives r rows. Each holds the words
-    that are taken at least that often; a text taken whole is unchanged.
-    Documents that the mix doesn't take are absent. Rows need a unique doc_id.
+    Each row holds one unbroken stretch of a document's words, so no sentence
+    is joined from distant passages. A document that the mix takes r times
+    gives, for each repeat, the stretches that are taken at least that often; a
+    text taken whole is unchanged. Documents that the mix doesn't take are
+    absent. Rows need a unique doc_id.
     """
     plan = plan_mix(docs, doc_id, text, source, **options).where("taken > 0").select(
         F.col("doc_id").alias("__id"),
         F.transform("stretches", lambda x: F.struct(x.start, x.end, F.size(x.shards).alias("uses"))).alias("__taken"),
     )
     repeats = F.sequence(F.lit(1), F.array_max(F.transform("__taken", lambda x: x.uses)))
-    kept = F.filter("__taken", lambda x: x.uses >= F.col("__repeat"))
-    rows = (
-        docs.join(plan, docs[doc_id] == plan["__id"]).drop("__id")
-        .withColumn("__repeat", F.explode(repeats))
-        .withColumn("__taken", F.flatten(F.transform(kept, lambda x: F.array(x.start, x.end))))
+    rows = docs.join(plan, docs[doc_id] == plan["__id"]).drop("__id").withColumn(
+        "__taken", F.flatten(F.transform(repeats, lambda n: _unbroken(F.filter("__taken", lambda x: x.uses >= n))))
     )
 
     def start():
@@ -196,17 +195,23 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
         def compute(batch):
             places = batch.column("__taken").to_pylist()
-            return [[_cut(word, raw, p).decode() for raw, p in zip(text_bytes(batch, text), places, strict=True)]]
+            return [[_cut(word, raw, p) for raw, p in zip(text_bytes(batch, text), places, strict=True)]]
 
         return compute
 
-    mixed = append_columns(rows, "__text string", start)
-    return mixed.select(*[F.col("__text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    mixed = append_columns(rows, "__texts array<string>", start)
+    return mixed.select(*[F.explode("__texts").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
-def _cut(word: regex.Pattern, text: bytes, places: list[int]) -> bytes:
-    """The stretches of words, with the white space behind each word."""
+def _unbroken(stretches: Column) -> Column:
+    """Start and end of each run of adjacent stretches: the starts where none ends, and the ends where none starts."""
+    starts, ends = F.transform(stretches, lambda x: x.start), F.transform(stretches, lambda x: x.end)
+    return F.arrays_zip(F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end"))
+
+
+def _cut(word: regex.Pattern, text: bytes, places: list[dict]) -> list[str]:
+    """Each stretch of words, with the white space behind each word."""
     starts = [m.start() for m in word.finditer(text)]
     starts[0] = 0
     starts.append(len(text))
-    return b"".join(text[starts[a] : starts[b]] for a, b in zip(places[::2], places[1::2], strict=True))
+    return [text[starts[p["start"]] : starts[p["end"]]].decode() for p in places]

@@ -268,6 +268,8 @@ def test_the_mix_meets_its_targets(spark, documents):
     for r in mixed.collect():
         words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
     assert words == {r.doc_id: r.taken for r in plan if r.taken}
+    # Each row is one unbroken passage of its document.
+    assert all(r.text in texts[r.doc_id] for r in mixed.collect())
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
