@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingkit.config import new_work_dir
@@ -34,6 +35,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, staged, with a unique ``__row`` (BIGINT) that later reads of it agree on."""
+    return staged(df.withColumn("__row", F.monotonically_increasing_id()), purpose)
+
+
 def append_columns(
     df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]
 ) -> DataFrame:

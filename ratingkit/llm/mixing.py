@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingkit.llm.frames import append_columns, staged, text_bytes
+from ratingkit.llm.frames import append_columns, numbered, staged, text_bytes
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -104,6 +104,7 @@ def plan_mix(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
     weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
     block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 20,
+    row: str | None = None,
 ) -> DataFrame:
     """What the mix takes from each row of ``docs``.
 
@@ -114,11 +115,13 @@ def plan_mix(
 
     Sources sort by code point, null last, and take ``weights`` in turn. A
     document without words gives none. Reruns on the same rows agree. The
-    number of sources must be small enough to list on the driver.
+    number of sources must be small enough to list on the driver. ``row`` names
+    a column with a unique key, which is returned too.
     """
-    spark = docs.sparkSession
+    spark, key = docs.sparkSession, [row] if row else []
     read = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size")
+        F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
+        *key,
     )
     rows = staged(read, "mix-sizes")
     totals = sorted(rows.groupBy("source").agg(F.sum("size").alias("n")).collect(), key=lambda r: (r.source is None, r.source or ""))
@@ -138,10 +141,10 @@ def plan_mix(
         rows.groupBy("s", "bucket").agg(F.sum("size").alias("n"))
         .select("s", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     )
-    inside = Window.partitionBy("s", "bucket").orderBy("hash", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("s", "bucket").orderBy("hash", "doc_id", *key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.join(offsets.hint("shuffle_hash"), ["s", "bucket"]).withColumn(
         "first", F.col("offset") + F.sum("size").over(inside) - F.col("size")
-    ).select("doc_id", "source", "size", "source_size", "target", "s", "first")
+    ).select("doc_id", "source", "size", "source_size", "target", "s", "first", *key)
     placed = staged(placed, "mix-places")
 
     pieces = placed.where("size > 0").select(
@@ -168,7 +171,7 @@ def plan_mix(
              F.sort_array(F.collect_list("stretch")).alias("stretches"))
     )
     return placed.join(taken, ["s", "first", "size"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "stretches"
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "stretches", *key
     )
 
 
@@ -179,14 +182,15 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     is joined from distant passages. A document that the mix takes r times
     gives, for each repeat, the stretches that are taken at least that often; a
     text taken whole is unchanged. Documents that the mix doesn't take are
-    absent. Rows need a unique doc_id.
+    absent. Rows with a null or repeated doc_id each count as a document.
     """
-    plan = plan_mix(docs, doc_id, text, source, **options).where("taken > 0").select(
-        F.col("doc_id").alias("__id"),
+    rows = numbered(docs, "mix-rows")
+    plan = plan_mix(rows, doc_id, text, source, row="__row", **options).where("taken > 0").select(
+        "__row",
         F.transform("stretches", lambda x: F.struct(x.start, x.end, F.size(x.shards).alias("uses"))).alias("__taken"),
     )
     repeats = F.sequence(F.lit(1), F.array_max(F.transform("__taken", lambda x: x.uses)))
-    rows = docs.join(plan, docs[doc_id] == plan["__id"]).drop("__id").withColumn(
+    rows = rows.join(plan, "__row").withColumn(
         "__taken", F.flatten(F.transform(repeats, lambda n: _unbroken(F.filter("__taken", lambda x: x.uses >= n))))
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.components import connected_components
-from ratingkit.llm.frames import append_columns, staged, text_bytes
+from ratingkit.llm.frames import append_columns, numbered, staged, text_bytes
 
 FINGERPRINT_BITS = 64
 SHINGLE_WORDS = 3
@@ -190,10 +190,14 @@ def with_near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` less all but one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` less all but one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Documents without a doc_id all stay, as no group can name them.
+    Rows count one by one, so repeats of a row go as well, and a text stays if
+    only another one with its doc_id is a duplicate. A row without doc_id
+    stays if no row of its group has one; among equals the first row stays.
     """
-    groups = with_near_duplicate_groups(docs, doc_id, text)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, docs[doc_id] == gone["__gone"], "left_anti")
+    rows = numbered(docs, "near-duplicate-rows")
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("__row").alias("row"))
+    groups = with_near_duplicate_groups(rows.select(key.alias("__key"), text), "__key", text)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*[f"`{c}`" for c in docs.columns])

@@ -138,6 +138,14 @@ def test_one_document_of_a_group_stays(spark, documents):
     assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_without_a_unique_id_are_told_apart(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, long), (None, "a b c d"), (None, "e f g h"), (None, "e f g h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, near_duplicates.without_near_duplicates(docs).collect()), key=str)
+    assert kept == [(1, "a b c d"), (2, long), (None, "e f g h")]
+
+
 def test_shards_are_even_whole_and_gapless(spark, documents):
     rng = random.Random(5)
     texts = ODD[:7] + ["copy " * 50] * 400 + ["x" * rng.randint(0, 900) for _ in range(1500)]
@@ -273,6 +281,18 @@ def test_the_mix_meets_its_targets(spark, documents):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_the_mix_takes_rows_without_a_unique_id(spark, documents):
+    texts = [" ".join(f"d{i}w{j}" for j in range(40)) for i in range(60)]
+    docs = documents(texts).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.lit(7)))
+    taken = {r.source: r.n for r in mixing.plan_mix(docs, block_words=8).groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    words, uses = dict.fromkeys(taken, 0), {}
+    for r in mixing.mix_documents(docs, block_words=8).collect():
+        words[r.source] += len(r.text.split())
+        for word in r.text.split():
+            uses[word] = uses.get(word, 0) + 1
+    assert words == taken and max(uses.values()) <= 3
+
+
 def test_token_counts_equal_greedy_longest_match(spark, documents):
     rng = random.Random(8)
     vocabulary = {bytes(rng.choices(b"abc ", k=rng.randint(1, 5))) for _ in range(40)}
