@@ -234,6 +234,9 @@ PERSONAL = {
     "call +49 (30) 123456-7.": "phone:5:22",
     "account GB82 WEST 1234 5698 7654 32": "iban:8:35",
     "account GB83 WEST 1234 5698 7654 32": "",
+    "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "iban:0:29",
+    "AT611904300234573201 EUR 20": "iban:0:20",
+    "AT61 1904 3002 3457 3201 GB82 WEST 1234 5698 7654 32": "iban:0:24,iban:25:52",
 }
 
 
