@@ -1,9 +1,9 @@
 """Credentials in texts, and how widely each of them is copied.
 
-A key that many owners publish is an example that people copy; one that only
-its owner has looks live. So candidates are counted over the whole corpus by
-distinct documents and owners before they are judged. Everything runs as
-DataFrame expressions.
+A key that many owners publish, or that stands in many different texts, is an
+example that people copy; one that only its owner has looks live. So candidates
+are counted over the whole corpus by distinct texts and owners before they are
+judged. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -29,17 +29,21 @@ ASSIGNED_LENGTH = 6
 #: A credential that more owners than this publish counts as a copied example.
 LIVE_OWNERS = 2
 
+#: So does one that stands in more different texts than this, whoever owns them.
+LIVE_DOCUMENTS = 10
+
 
 def with_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
-                 live_owners: int = LIVE_OWNERS) -> DataFrame:
+                 live_owners: int = LIVE_OWNERS, live_documents: int = LIVE_DOCUMENTS) -> DataFrame:
     """(doc_id, spans) for every row of ``docs``.
 
     ``spans`` is an array of (start, rank, end, kind, value, documents,
     owners, live), in text order. ``value`` is the credential itself,
-    ``documents`` and ``owners`` count who else has it, and ``live`` tells
-    whether at most ``live_owners`` owners do. Positions count characters.
-    Null and empty texts have an empty array; a null owner counts as one owner
-    and repeated rows as one document.
+    ``documents`` and ``owners`` count the different texts and owners that have
+    it, and ``live`` tells whether these are at most ``live_documents`` and
+    ``live_owners``. Positions count characters. Null and empty texts have an
+    empty array; a null owner counts as one owner and equal texts as one
+    document.
     """
     found = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
@@ -53,20 +57,24 @@ def with_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     rows = staged(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.array_sort(F.concat(*found)).alias("spans"),
+            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+            F.xxhash64(text).alias("text_hash"), F.array_sort(F.concat(*found)).alias("spans"),
         ),
         "secret-spans",
     )
-    candidates = rows.select("row", "doc_id", "owner", F.explode("spans").alias("span")).withColumn(
+    candidates = rows.select("row", "text_hash", "owner", F.explode("spans").alias("span")).withColumn(
         "secret", F.sha2("span.value", 256)
     )
-    # First one row per credential, owner and document, so that copies within a task fold early.
-    held = candidates.select("secret", "owner", "doc_id").distinct()
-    by_owner = held.groupBy("secret", "owner").agg(F.count("*").alias("n"))
-    owners = by_owner.groupBy("secret").agg(F.sum("n").alias("documents"), F.count("*").alias("owners"))
+    # First one row per credential, owner and text, so that copies within a task fold early.
+    held = candidates.select("secret", "owner", "text_hash").distinct()
+    owners = held.groupBy("secret").agg(
+        F.count_distinct("text_hash").alias("documents"), F.count_distinct("owner").alias("owners")
+    )
+    # Different private keys share their first line, so many texts with it tell nothing.
+    few_texts = (F.col("span.kind") == "private") | (F.col("documents") <= live_documents)
     judged = candidates.join(owners, "secret").groupBy("row").agg(F.array_sort(F.collect_list(
         F.col("span").withField("documents", F.col("documents")).withField("owners", F.col("owners"))
-        .withField("live", F.col("owners") <= live_owners)
+        .withField("live", (F.col("owners") <= live_owners) & few_texts)
     )).alias("judged"))
     none = F.array().cast(judged.schema["judged"].dataType)
     return rows.join(judged, "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))

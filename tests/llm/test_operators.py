@@ -256,6 +256,17 @@ def test_copied_secrets_are_told_from_live_ones(spark, documents):
     assert got[4] == [] and got[6] == [] and got[5][0].kind == "hex"
 
 
+def test_a_secret_in_many_texts_of_one_owner_is_an_example(spark, documents):
+    # Made-up keys: one in twenty different texts, one in twenty copies of a text.
+    pasted, copied = "AKIA" + "PASTED00" * 2, "AKIA" + "COPIED00" * 2
+    docs = documents([f"page {i} {pasted}" for i in range(20)] + [f"page {copied}"] * 20).withColumn("source", F.lit("s"))
+    got = {(s.value, s.documents, s.owners, s.live) for r in secret_scan.with_secrets(docs).collect() for s in r.spans}
+    assert got == {(pasted, 20, 1, False), (copied, 1, 1, True)}
+    header = "-----BEGIN PRIVATE KEY-----"
+    keys = documents([f"{header} made up {i}" for i in range(20)]).withColumn("source", F.lit("s"))
+    assert all(s.live for r in secret_scan.with_secrets(keys).collect() for s in r.spans)
+
+
 def test_targets_are_capped_and_reshared():
     assert mixing.target_sizes([100, 100, 800], [5, 2, 1]) == [300.0, 300.0, 400.0]
     assert mixing.target_sizes([0, 10], [5, 2]) == [0.0, 10.0]
