@@ -11,6 +11,9 @@ Each module holds one operator that takes and returns DataFrames:
 - ``personal_data``    e-mail, network, card, phone and bank-account spans
 - ``mixing``           mixing sources to target weights, block by block
 - ``secret_scan``      credentials in texts, and how widely each is copied
+- ``manifest``         a Merkle tree of all documents, and its versions for changed ones
+- ``whitening``        vectors along their main components, at unit variance
+- ``exact_duplicates`` documents with the same text, white space aside
 - ``token_counts``     longest-match token counts without building the tokens
 
 ``queries`` applies each of them to a folder of tables.

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.llm import (
-    decontamination, mixing, near_duplicates, personal_data, secret_scan, sharding, token_counts, topk_search,
-    toxicity, url_filter,
+    decontamination, exact_duplicates, manifest, mixing, near_duplicates, personal_data, secret_scan, sharding,
+    token_counts, topk_search, toxicity, url_filter, whitening,
 )
 from ratingkit.llm.spans import count_kind, listed
 
@@ -115,3 +115,24 @@ def longest_match_tokens(spark: SparkSession, folder: str, tokenizers: str | Non
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)) as lines:
         vocabulary = token_counts.read_rank_file(lines)
     return token_counts.with_token_counts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays for each text, and how many documents have it."""
+    return exact_duplicates.exact_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_proofs(docs: DataFrame, found: dict[str, str]) -> DataFrame:
+    """Whether each document still is as recorded, with a digest of its proof; ``found`` names what copies hold now."""
+    proofs = manifest.with_versions(docs, found=found)
+    proof = F.sha2(manifest.siblings(F.col("before"), F.col("after")), 256)
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), F.col("version_root").alias("folded_root"), "verified",
+        F.coalesce(F.size("copies"), F.lit(0)).alias("copied_nodes"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the 16 main components of all vectors, at unit variance."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.integer_vector(F.col("embedding")).alias("vector"))
+    return whitening.whitened(vectors, components=16)
