@@ -3,11 +3,10 @@
 A reload parses and numbers every line in one distributed pass and writes
 the result, split by well-formedness, to a staging folder of the store. No
 table changes until that pass has finished: the strict import then refuses
-the input if the staged malformed part is non-empty, and otherwise (or in
-lenient mode) commits the well-formed part as the new ratings version, the
-malformed part as the quarantine, and an empty recommendations version.
-Each table changes in one step; the ratings come last, so a reload counts as
-done only once all three are in place.
+the input if the staged malformed part is non-empty. Otherwise (or in lenient
+mode) one commit makes the well-formed part the new ratings version and the
+malformed part the quarantine, and empties the recommendations. So a stop at
+any moment leaves all three tables as they were, or all three new.
 """
 
 from __future__ import annotations
@@ -89,10 +88,7 @@ def import_ratings(
     malformed = _count(spark, bad)
     if strict and malformed:
         raise MalformedLinesError(malformed)
-    # A part without rows has no folder.
-    store.quarantine_table.commit_paths([bad], tag, missing_ok=True)
-    store.recommendations_table.clear()
-    store.ratings_table.commit_paths([good], tag, missing_ok=True)
+    store.reload(tag, ratings=good, quarantine=bad)
     rows = _count(spark, good)
     return ImportReport(rows, malformed, int(time.time() - start), tag)
 
@@ -102,8 +98,7 @@ def resume_import(spark: SparkSession, lines: DataFrame, store: RatingStore) ->
 
     The run is tagged by a fingerprint of its input. If the latest version of
     the ratings carries that tag, a rerun changes nothing; after a stop, a
-    reset or an import of other lines it loads everything again. The ratings
-    are committed last, so a stop at any moment leaves work that a rerun does.
+    reset or an import of other lines it loads everything again.
     """
     start = time.time()
     fp = ingest.fingerprint(lines).first()

@@ -2,16 +2,17 @@
 
 Parquet folders cannot change in place, and a job killed halfway through an
 overwrite leaves a broken table. So each table here is a folder of immutable
-data folders plus a commit log:
+data folders, and a commit log says which of them the table consists of:
 
 - a write goes to a new data folder, named by the caller's tag (for example
   a fingerprint of the input), and is overwritten whole if a killed attempt
   left part of it behind;
-- only after that write succeeds is a one-row commit record added to
-  ``_log``, naming the data folders that the new version adds, and whether it
-  keeps those of the version before;
-- readers resolve the latest commit record, so they see either the previous
-  version or the complete new one, never a partial write;
+- only after that write succeeds is a commit record added to the log. For every
+  table that changes it names the data folders that the new version adds, and
+  whether it keeps those of the version before;
+- readers resolve the latest records, so they see either the previous version
+  or the complete new one, never a partial write. Tables that share a log can
+  change in one record, and then all of them are old or all are new;
 - a rerun that finds its tag already committed can skip its work.
 
 The log is tiny (one record per commit) and is the only thing read on the
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,55 +32,81 @@ from pyspark.sql import types as T
 from ratingkit import schemas
 from ratingkit.config import new_work_dir
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),  # folders that this version adds
-    T.StructField("appends", T.BooleanType()),  # whether it keeps the previous version's folders
-    T.StructField("committed_at", T.StringType()),
-])
 
+class Change(NamedTuple):
+    """What one commit does to one table."""
 
-class VersionedTable:
-    """One table: immutable data folders and a log of committed versions."""
+    table: str
+    paths: list[str]  # data folders that the new version adds
+    appends: bool  # whether it keeps the previous version's folders
+
+
+_LOG_SCHEMA = "version BIGINT, tag STRING, changes ARRAY<STRUCT<table: STRING, paths: ARRAY<STRING>, appends: BOOLEAN>>, committed_at STRING"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, new: bool = False):
-        """``new`` says the caller just chose an unused ``root``, so there is no log to read."""
+
+class CommitLog:
+    """The commit records of one or more tables."""
+
+    def __init__(self, spark: SparkSession, path: str, new: bool = False):
+        """``new`` says the caller just chose an unused ``path``, so there is nothing to read."""
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+        self.path = path
         self._known: list[dict] | None = [] if new else None
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _log(self, refresh: bool = False) -> list[dict]:
-        """The commit records, read once per object and extended by its own commits."""
-        if self._known is None or refresh:
+    def records(self) -> list[dict]:
+        """All records, oldest first; read once per object and extended by its own commits."""
+        if self._known is None:
             try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path).collect()
             except AnalysisException:
                 rows = []
-            self._known = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+            self._known = sorted((r.asDict(recursive=True) for r in rows), key=lambda r: r["version"])
         return self._known
 
+    def commit(self, tag: str, *changes: Change) -> None:
+        """Let all changes take effect at once: the record is one file, which appears whole or not at all."""
+        log = self.records()
+        record = {
+            "version": log[-1]["version"] + 1 if log else 0,
+            "tag": tag,
+            "changes": [c._asdict() for c in changes],
+            "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
+        }
+        self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        self._known = [*log, record]
+
+
+class VersionedTable:
+    """One table: immutable data folders and the log that says which of them count."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, new: bool = False, log: CommitLog | None = None):
+        """``new`` says that ``root`` is unused; ``log`` is shared with other tables, by default the table has its own."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = self.root.rsplit("/", 1)[-1]
+        self.schema = schema
+        self.log = log or CommitLog(spark, f"{self.root}/_log", new)
+
+    def _versions(self) -> list[dict]:
+        """Tag, paths and appends of each version of this table, oldest first."""
+        return [{"tag": r["tag"], **c} for r in self.log.records() for c in r["changes"] if c["table"] == self.name]
+
     def latest(self) -> dict | None:
-        log = self._log()
-        return log[-1] if log else None
+        versions = self._versions()
+        return versions[-1] if versions else None
 
     def exists(self) -> bool:
         return self.latest() is not None
 
     def committed_tags(self) -> set[str]:
-        return {r["tag"] for r in self._log()}
+        return {v["tag"] for v in self._versions()}
 
     def paths(self) -> list[str]:
         """The data folders of the latest version, oldest first."""
         added = []
-        for record in reversed(self._log()):
-            added.append(record["paths"])
-            if not record["appends"]:
+        for version in reversed(self._versions()):
+            added.append(version["paths"])
+            if not version["appends"]:
                 break
         return [path for paths in reversed(added) for path in paths]
 
@@ -94,38 +122,38 @@ class VersionedTable:
         schemas.conform(df, self.schema).write.mode("overwrite").parquet(path)
         return path
 
-    def _commit(self, tag: str, paths: list[str], appends: bool = False) -> None:
-        log = self._log()
-        version = log[-1]["version"] + 1 if log else 0
-        record = (version, tag, paths, appends, _dt.datetime.now(_dt.timezone.utc).isoformat())
-        self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        self._known = log + [dict(zip(_LOG_SCHEMA.fieldNames(), record))]
-
-    def commit_paths(self, paths: list[str], tag: str | None = None, missing_ok: bool = False) -> None:
-        """Commit data folders written elsewhere.
+    def changed_to(self, paths: list[str], missing_ok: bool = False) -> Change:
+        """The change to a version that consists of data folders written elsewhere; none leave it empty.
 
         A folder that can't be read is an error, unless ``missing_ok`` says
         that an absent one stands for no rows.
         """
-        tag = tag or uuid.uuid4().hex[:16]
         found = [p for p in paths if path_exists(self.spark, p)]
         if len(found) < len(paths) and not missing_ok:
             raise FileNotFoundError(f"no readable table at {', '.join(sorted(set(paths) - set(found)))}")
-        self._commit(tag, found)
+        return Change(self.name, found, False)
+
+    def commit_paths(self, paths: list[str], tag: str | None = None, missing_ok: bool = False) -> None:
+        """Commit data folders written elsewhere (see ``changed_to``)."""
+        self.log.commit(tag or _new_tag(), self.changed_to(paths, missing_ok))
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit ``df`` as the whole new version."""
-        tag = tag or uuid.uuid4().hex[:16]
-        self._commit(tag, [self._write_data(df, tag)])
+        tag = tag or _new_tag()
+        self.log.commit(tag, Change(self.name, [self._write_data(df, tag)], False))
 
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit a version holding the current rows plus ``df``."""
-        tag = tag or uuid.uuid4().hex[:16]
-        self._commit(tag, [self._write_data(df, tag)], appends=True)
+        tag = tag or _new_tag()
+        self.log.commit(tag, Change(self.name, [self._write_data(df, tag)], True))
 
     def clear(self, tag: str | None = None) -> None:
         """Commit an empty version (the table exists with its types)."""
-        self.replace(self.spark.createDataFrame([], self.schema), tag)
+        self.commit_paths([], tag)
+
+
+def _new_tag() -> str:
+    return uuid.uuid4().hex[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -138,16 +166,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class RatingStore:
-    """The ratings, recommendations and quarantine tables of one deployment."""
+    """The ratings, recommendations and quarantine tables of one deployment, which share a commit log."""
 
     def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ratings_table = VersionedTable(spark, f"{self.root}/ratings", schemas.RATING, new)
-        self.recommendations_table = VersionedTable(
-            spark, f"{self.root}/recommendations", schemas.PUBLISHED_LIST, new
-        )
-        self.quarantine_table = VersionedTable(spark, f"{self.root}/quarantine", QUARANTINE, new)
+        self.log = CommitLog(spark, f"{self.root}/_log", new)
+        self.ratings_table = VersionedTable(spark, f"{self.root}/ratings", schemas.RATING, log=self.log)
+        self.recommendations_table = VersionedTable(spark, f"{self.root}/recommendations", schemas.PUBLISHED_LIST, log=self.log)
+        self.quarantine_table = VersionedTable(spark, f"{self.root}/quarantine", QUARANTINE, log=self.log)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None, purpose: str = "store") -> RatingStore:
@@ -172,9 +199,18 @@ class RatingStore:
             self.recommendations_table.commit_paths([recommendations_path], "adopted", missing_ok)
 
     def reset(self) -> None:
-        """Empty both tables, creating them if absent; idempotent."""
-        self.ratings_table.clear()
-        self.recommendations_table.clear()
+        """Empty both tables in one step, creating them if absent; idempotent."""
+        self.log.commit(_new_tag(), self.ratings_table.changed_to([]), self.recommendations_table.changed_to([]))
+
+    def reload(self, tag: str, ratings: str, quarantine: str) -> None:
+        """Replace the ratings and the quarantine and empty the recommendations, all in one step.
+
+        ``ratings`` and ``quarantine`` are data folders; one without rows may be absent.
+        """
+        self.log.commit(
+            tag, self.ratings_table.changed_to([ratings], missing_ok=True),
+            self.quarantine_table.changed_to([quarantine], missing_ok=True), self.recommendations_table.changed_to([]),
+        )
 
     def publish(self, lists: DataFrame, mode: str = "overwrite") -> None:
         """Store recommendation lists; ``overwrite`` keeps one list per user."""

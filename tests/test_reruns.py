@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratingkit import schemas
@@ -34,18 +35,47 @@ def test_resumed_import_replaces_what_came_between(spark):
     assert _users(store) == [1]
 
 
-def test_resumed_import_finishes_after_a_stop_between_commits(spark, monkeypatch):
-    store, lines = RatingStore.open(spark, purpose="stop"), _lines(spark, ["1 10 4 100", "bad"])
-
-    def stop(*args, **kwargs):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(store.recommendations_table, "clear", stop)
-        with pytest.raises(KeyboardInterrupt):
-            resume_import(spark, lines, store)
-    resume_import(spark, lines, store)
-    assert _users(store) == [1] and store.quarantine().count() == 1
+def _tables(spark, root):
+    """What another session finds in the three tables of a store."""
+    store = RatingStore(spark, root)
+    return [sorted(map(tuple, t.collect())) for t in (store.ratings(), store.quarantine(), store.recommendations())]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_at_any_write_leaves_all_tables_old_or_all_new(spark, monkeypatch, after):
+    store = RatingStore.open(spark, purpose="stop")
+    imports.import_ratings(spark, _lines(spark, ["1 10 4 100", "old"]), store, strict=False)
+    store.publish(spark.createDataFrame([(1, "10")], schemas.PUBLISHED_LIST))
+    old, lines = _tables(spark, store.root), _lines(spark, ["2 20 5 200", "3 20 5 200", "new", ""])
+    new = [[(1, 2, 20, 5, 200), (2, 3, 20, 5, 200)], [("in/f.txt", 3, 3, "new", "too_few_fields"), ("in/f.txt", 4, 4, "", "blank")], []]
+    seen = []
+    for allowed in range(20):
+        left = allowed
+
+        def stopping(write):
+            def run(*args, **kwargs):
+                nonlocal left
+                if not after and not left:
+                    raise KeyboardInterrupt
+                write(*args, **kwargs)
+                if after and not left:
+                    raise KeyboardInterrupt
+                left -= 1
+            return run
+
+        with monkeypatch.context() as m:
+            for kind in ("parquet", "json"):
+                m.setattr(DataFrameWriter, kind, stopping(getattr(DataFrameWriter, kind)))
+            try:
+                resume_import(spark, lines, RatingStore(spark, store.root))
+            except KeyboardInterrupt:
+                seen.append(_tables(spark, store.root))
+                assert seen[-1] in (old, new)
+                continue
+        break
+    # Two writes: the rows, and the commit that makes them count.
+    assert seen == ([old, new] if after else [old, old])
+    assert _tables(spark, store.root) == new
 
 
 def test_a_missing_table_is_not_an_empty_one(spark, tmp_path):
