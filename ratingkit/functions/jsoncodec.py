@@ -86,46 +86,87 @@ def _field_value(field: Column, kind_of: Column, kind: str) -> tuple[Column, Col
     return F.when(present, value), ok
 
 
+def _whole_value(text: Column, body) -> Column:
+    """``body(v)`` with the VARIANT of a text that is exactly one JSON value, else NULL; parsed once.
+
+    The parser ignores what follows a value, so the text is parsed as the first
+    of two elements: only if it is one whole value is the marker the second and last.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    alone = _let(marked, lambda m: F.when(
+        (F.try_variant_get(m, "$[1]", "string") == "~end") & F.variant_get(m, "$[2]", "variant").isNull(),
+        F.variant_get(m, "$[0]", "variant"),
+    ))
+    return _let(alone, body)
+
+
+def _with_fields(v: Column, names: list[str], body) -> Column:
+    """``body(fields, kinds)`` with the VARIANT and the JSON type of each named field, bound once."""
+    return _let(F.array(*[F.variant_get(v, f"$.{n}", "variant") for n in names]), lambda fs: _let(
+        F.transform(fs, lambda f: F.schema_of_variant(f)), lambda ks: body(fs, ks)))
+
+
+def _is_object(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
 def decode_struct(text: Column, declared: tuple[tuple[str, str], ...], prefix: str = "") -> Column:
     """One flat struct describing JSON ``text`` against declared ``(name, kind)`` fields.
 
     Fields (each name preceded by ``prefix``): ``parsed`` (valid JSON),
     ``is_object``, ``ok`` (every declared field absent, null or well typed),
-    ``keys`` (top-level key names), and per declared field ``p_<name>`` (key
-    present, maybe as null) and ``v_<name>`` (typed value). The text is
-    parsed once, and each field's VARIANT and JSON type are bound once.
+    and per declared field ``p_<name>`` (key present, maybe as null) and
+    ``v_<name>`` (typed value). The text is parsed once.
     """
-    names = [n for n, _ in declared]
-
-    def with_variant(v: Column) -> Column:
-        def with_fields(fs: Column) -> Column:
-            def with_kinds(ks: Column) -> Column:
-                ok = F.lit(True)
-                values = []
-                for i, (name, kind) in enumerate(declared):
-                    value, field_ok = _field_value(F.get(fs, i), F.get(ks, i), kind)
-                    ok = ok & field_ok
-                    values += [F.coalesce(F.get(fs, i).isNotNull(), F.lit(False)).alias(f"{prefix}p_{name}"),
-                               value.alias(f"{prefix}v_{name}")]
-                return F.struct(
-                    v.isNotNull().alias(f"{prefix}parsed"),
-                    F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias(f"{prefix}is_object"),
-                    F.coalesce(ok, F.lit(False)).alias(f"{prefix}ok"),
-                    F.json_object_keys(text).alias(f"{prefix}keys"),
-                    *values,
-                )
-
-            return _let(F.transform(fs, lambda f: F.schema_of_variant(f)), with_kinds)
-
-        return _let(F.array(*[F.variant_get(v, f"$.{n}", "variant") for n in names]), with_fields)
-
-    # The parser ignores what follows a value, so the text is parsed as the first
-    # of two elements: only if it is one whole value does the marker come second.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    alone = _let(marked, lambda m: F.when(
-        F.try_variant_get(m, "$[1]", "string") == "~end", F.variant_get(m, "$[0]", "variant")
-    ))
-    return _let(alone, with_variant)
+
+    def described(v: Column) -> Column:
+        def decoded(fs: Column, ks: Column) -> Column:
+            ok = F.lit(True)
+            values = []
+            for i, (name, kind) in enumerate(declared):
+                value, field_ok = _field_value(F.get(fs, i), F.get(ks, i), kind)
+                ok = ok & field_ok
+                values += [F.coalesce(F.get(fs, i).isNotNull(), F.lit(False)).alias(f"{prefix}p_{name}"),
+                           value.alias(f"{prefix}v_{name}")]
+            return F.struct(
+                v.isNotNull().alias(f"{prefix}parsed"), _is_object(v).alias(f"{prefix}is_object"),
+                F.coalesce(ok, F.lit(False)).alias(f"{prefix}ok"), *values,
+            )
+
+        return _with_fields(v, [n for n, _ in declared], decoded)
+
+    return _whole_value(text, described)
+
+
+def strict_fault(text: Column, record_type: Column) -> Column:
+    """Why a JSON text is no record of its type, or NULL if it is one; the text is parsed once for all types.
+
+    The first that applies: ``invalid_json`` (not one JSON object),
+    ``undeclared_field``, ``wrong_type``.
+    """
+    names = sorted({n for declared in RECORD_FIELDS.values() for n, _ in declared})
+
+    def described(v: Column) -> Column:
+        present = F.map_keys(F.try_variant_get(v, "$", "map<string, variant>"))
+
+        def checked(fs: Column, ks: Column) -> Column:
+            undeclared = well_typed = F.lit(None).cast("boolean")
+            for record, declared in RECORD_FIELDS.items():
+                own, keys, ok = record_type == record, [n for n, _ in declared], F.lit(True)
+                for name, kind in declared:
+                    at = names.index(name)
+                    ok = ok & _field_value(F.get(fs, at), F.get(ks, at), kind)[1]
+                other = F.size(F.array_except(present, F.array(*map(F.lit, keys)))) > 0
+                undeclared, well_typed = F.when(own, other).otherwise(undeclared), F.when(own, ok).otherwise(well_typed)
+            return (
+                F.when(v.isNull() | ~_is_object(v), F.lit("invalid_json"))
+                .when(undeclared, F.lit("undeclared_field"))
+                .when(~F.coalesce(well_typed, F.lit(False)), F.lit("wrong_type"))
+            )
+
+        return _with_fields(v, names, checked)
+
+    return _whole_value(text, described)
 
 
 def with_decoded(df: DataFrame, text: Column, declared: tuple[tuple[str, str], ...],
@@ -141,8 +182,3 @@ def with_decoded(df: DataFrame, text: Column, declared: tuple[tuple[str, str], .
 def accepted(prefix: str = "_j") -> Column:
     """A decoded body is one JSON object whose declared fields are well typed."""
     return F.col(f"{prefix}parsed") & F.col(f"{prefix}is_object") & F.col(f"{prefix}ok")
-
-
-def has_undeclared(keys: Column, declared: tuple[tuple[str, str], ...]) -> Column:
-    names = [n for n, _ in declared]
-    return F.exists(keys, lambda k: ~k.isin(*names))

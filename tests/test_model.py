@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit import schemas
 from ratingkit.operators import evaluation, model, splits
+from ratingkit.plans import training
 from ratingkit.plans.training import train_and_publish_ratings
 from ratingkit.sources.store import RatingStore
 
@@ -106,3 +108,41 @@ def test_factor_scores_equal_model_predictions(spark, planted, fitted):
     assert predicted
     for r in predicted:
         assert r.prediction == pytest.approx(r.s, rel=1e-5, abs=1e-5)
+
+
+def test_every_training_job_passes_its_blocks_on(spark, planted, monkeypatch, tmp_path):
+    planted.withColumn("timestamp", F.col("index") % 2 * 40_000_000).write.parquet(str(tmp_path / "ratings.parquet"))
+    lines = planted.select(
+        F.lit("a").alias("path"), F.col("index").alias("line"), F.concat_ws(" ", "userid", "itemid", "rating", "timestamp").alias("value"))
+    lines.write.parquet(str(tmp_path / "rating_lines.parquet"))
+    asked = []
+
+    def fit(als, triples):
+        asked.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(model.ALS, "fit", fit)
+    jobs = [training.train_als, training.select_model, training.recommend_from_trained_model, training.train_and_publish,
+            training.reload_and_retrain, training.backtest_by_year]
+    for job in jobs:
+        with pytest.raises(KeyboardInterrupt):
+            job(spark, str(tmp_path), blocks=3)
+    assert asked == [(3, 3)] * len(jobs)
+
+
+def test_backtest_takes_any_time(spark, planted, tmp_path):
+    """Planted ratings in 1970 and 1971, and one each at times that no DATE can hold."""
+    rows = planted.withColumn("timestamp", F.when(F.col("index") % 10 == 0, 40_000_000).otherwise(0).cast("bigint"))
+    far = spark.createDataFrame([(1, 1, 1, 5, 2**63 - 1), (1, 1, 1, 5, -(2**63)), (2, 1, 1, 5, 1_600_000_000_000_000), (3, 1, 1, 5, None)], schemas.RATING)
+    rows.unionByName(far).write.parquet(str(tmp_path / "ratings.parquet"))
+    found = training.backtest_by_year(spark, str(tmp_path)).collect()
+    assert [(r.year, r.training_rows, r.test_rows) for r in found] == [(1971, 1164, 129), (50703951, 1293, 1)]
+    past, own = (np.array([r.rating for r in rows.where(f"timestamp {c} 0").collect()]) for c in ("=", ">"))
+    assert found[0].baseline_rmse == pytest.approx(np.sqrt(((own - past.mean()) ** 2).mean()), abs=1e-12)
+    assert found[0].improvement > 10
+
+
+def test_years_follow_the_calendar(spark):
+    seconds = [0, -1, 951_782_399, 978_307_200, 4_102_444_800, 4_102_444_799, -62_135_596_801, -62_135_596_800]
+    df = spark.createDataFrame([(s,) for s in seconds], "s bigint")
+    assert [r[0] for r in df.select(training._calendar_year(F.col("s"))).collect()] == [1970, 1969, 2000, 2001, 2100, 2099, 0, 1]

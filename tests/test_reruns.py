@@ -97,7 +97,8 @@ def test_document_jobs_change_nothing_when_run_again(spark, small_tables):
 
 @pytest.mark.parametrize("body, good", [
     ('{"userid": 1}', True), (' {"userid": "5"} ', True), ('{"userid": 1} x', False), ('{"userid": 1}{"userid": 2}', False),
-    ('{"userid": 1}]', False), ('{"userid": 1}}', False), ('{"userid": 1},{}', False), ('{"userid": "5\\n"}', False), ("", False),
+    ('{"userid": 1}]', False), ('{"userid": 1}}', False), ('{"userid": 1},{}', False), ('{"userid": 1},"~end"', False),
+    ('{"userid": 1},"~end",null', False), ('{"userid": "5\\n"}', False), ("", False),
 ])
 def test_only_one_whole_object_decodes(spark, body, good):
     df = spark.createDataFrame([(body,)], "body string")
