@@ -45,6 +45,19 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_time_quantiles(ratings: DataFrame, shares: tuple[float, ...] = (0.1, 0.5, 0.9), error: float = 0.001) -> DataFrame:
+    """Per item: its number of dated ratings, and when the given shares of them had come in.
+
+    Columns p10, p50 and so on, each the time of one of the item's ratings. Its
+    rank is off by at most ``error`` times their number: every task sums up an
+    item's times in a small summary, and the summaries are merged.
+    """
+    found = ratings.where("timestamp IS NOT NULL").groupBy("itemid").agg(
+        F.count("*").alias("n"), F.percentile_approx("timestamp", list(shares), round(1 / error)).alias("at")
+    )
+    return found.select("itemid", "n", *[F.col("at")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(shares)])
+
+
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per user: rows, distinct items, rated rows, mean rating, first/last time."""
     r = F.col("rating")

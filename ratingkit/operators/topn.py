@@ -6,30 +6,37 @@ order: ``orderBy(...).limit(k)`` plans as ``TakeOrderedAndProject`` and a
 per-group ``row_number() <= k`` plans with a ``WindowGroupLimit`` that cuts
 each group before the shuffle.
 
-Per-user top-N under a dot-product model is a blocked matrix product. Users
-and items are hashed into blocks of bounded size; each (user block, item
-block) pair is cogrouped into one task that multiplies the two factor
-matrices with NumPy and keeps only the best ``n`` items per user of that item
-block. The best ``n`` over all item blocks are then chosen per user. No
-user-item pair is ever materialised as a row, and no group is larger than one
-block, whatever the number of users or items. Ties go to the lower itemid.
+Per-user top-N under a dot-product model is a blocked matrix product. The
+catalog is sorted by vector length and packed into blocks, the longest vectors
+first. A task holds a block of users and meets the item blocks in that order:
+it multiplies the factor matrices with NumPy and keeps the best ``n`` items of
+each user. No score can exceed the product of the two lengths, so a user is
+done as soon as that can't beat their ``n``-th score, and the rest of the
+catalog is skipped. No user-item pair is ever materialised as a row, and no
+task holds more than one block of each side. Ties go to the lower itemid.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratingkit.functions.vectors import dot
 from ratingkit.schemas import GENRES
 
-USER_BLOCK_ROWS = 4096
-ITEM_BLOCK_ROWS = 8192
+#: Users and items that a task holds at once. The catalog moves once per block of users.
+USER_BLOCK_ROWS = 65_536
+ITEM_BLOCK_ROWS = 8_192
+
+#: Users of a smaller input that are still worth a task of their own.
+_LEAST_USERS = 512
+
+#: Users that are multiplied with a block of items in one go.
 _ROWS_PER_GEMM = 512
 
 
@@ -81,10 +88,6 @@ def approx_most_rated_items(ratings: DataFrame, n: int = 50) -> DataFrame:
     return most_rated_items(ratings, n)
 
 
-def _block_count(rows: int, block_rows: int) -> int:
-    return max(1, math.ceil(rows / block_rows))
-
-
 def top_n_by_dot(
     users: DataFrame,
     items: DataFrame,
@@ -96,7 +99,6 @@ def top_n_by_dot(
     user_block_rows: int = USER_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
     user_count: int | None = None,
-    item_count: int | None = None,
     seen_col: str | None = None,
     decimals: int | None = None,
 ) -> DataFrame:
@@ -114,54 +116,130 @@ def top_n_by_dot(
     ``decimals`` rounds scores before they are ranked, so that near-equal
     ones are ties.
 
-    The counts only size the blocks; pass an upper bound (for example the
+    ``user_count`` only sizes the blocks; pass an upper bound (for example the
     row count of a stored vector table, which Parquet answers from its
-    footers) to spare the counting jobs.
+    footers) to spare the counting job.
     """
-    seen = [F.col(seen_col).alias("seen")] if seen_col else []
-    u = users.select(F.col(user_col).cast("int").alias("id"), F.col(features_col).alias("f"), *seen)
-    i = items.select(F.col(item_col).cast("int").alias("id"), F.col(features_col).alias("f"))
-    # The counts size the blocks so that no task gets more than one block of
-    # each side; they are counted only when no bound is given.
-    n_ub = _block_count(user_count if user_count is not None else u.count(), user_block_rows)
-    n_ib = _block_count(item_count if item_count is not None else i.count(), item_block_rows)
-
-    u_rep = u.withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int"))
-    i_rep = i.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int"))
-    if n_ib > 1:
-        u_rep = u_rep.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))))
-    else:
-        u_rep = u_rep.withColumn("ib", F.lit(0))
-    if n_ub > 1:
-        i_rep = i_rep.withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
-    else:
-        i_rep = i_rep.withColumn("ub", F.lit(0))
-
-    keep = n
-    f32 = single_precision
-
-    def best_of_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _block_top_n(left, right, keep, f32, decimals)
-
-    schema = T.StructType([
-        T.StructField("userid", T.IntegerType()),
-        T.StructField("itemid", T.IntegerType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("pos", T.IntegerType()),
-    ])
-    candidates = (
-        u_rep.groupBy("ub", "ib")
-        .cogroup(i_rep.groupBy("ub", "ib"))
-        .applyInPandas(best_of_block, schema)
-    )
-    if n_ib == 1:
-        return candidates.select("userid", (F.col("pos") + 1).cast("int").alias("rank"), "itemid", "score")
-    order = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("itemid").asc())
-    return (
-        candidates.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("userid", "rank", "itemid", "score")
-    )
+    seen = F.col(seen_col).cast("array<int>") if seen_col else F.lit(None).cast("array<int>")
+    factors = F.col(features_col).cast("array<double>").alias("factors")
+    asked = users.select(F.col(user_col).cast("int").alias("id"), factors, seen.alias("seen"))
+    count = user_count if user_count is not None else asked.count()
+    tasks = min(users.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _LEAST_USERS))
+    blocks = max(1, math.ceil(count / user_block_rows), tasks)
+    packs = _packed_catalog(items.select(F.col(item_col).cast("int").alias("id"), factors), item_block_rows)
+
+    # The users of a block come first, then the catalog from its longest vectors on.
+    left = asked.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "reach": F.lit(float("inf"))})
+    right = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows = left.unionByName(right, allowMissingColumns=True).select("block", "reach", "id", "factors", "seen", "ids", "vectors")
+    in_order = rows.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", F.desc("reach"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            packed = batch.column("ids").is_valid().to_numpy(zero_copy_only=False)
+            first_pack = int(packed.argmax()) if packed.any() else batch.num_rows
+            if first_pack:
+                best = best or BestItems(n, single_precision, decimals)
+                best.add_users(batch.slice(0, first_pack))
+            if best:
+                for row in batch.slice(first_pack).select(["reach", "ids", "vectors"]).to_pylist():
+                    best.offer(**row)
+        if best:
+            yield best.ranked()
+
+    return in_order.mapInArrow(search, "userid int, rank int, itemid int, score double")
+
+
+def _packed_catalog(items: DataFrame, block_rows: int) -> DataFrame:
+    """(reach, ids, vectors): blocks of items by falling vector length, each with its largest length."""
+    by_length = F.desc("length")
+    ordered = items.withColumn("length", F.sqrt(dot("factors", "factors"))).repartitionByRange(by_length).sortWithinPartitions(by_length)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                part = batch.slice(start, block_rows)
+                ids = part.column("id").to_numpy()
+                order = np.argsort(ids, kind="stable")
+                vectors = _matrix(part.column("factors"))[order]
+                yield pa.record_batch({
+                    "reach": part.column("length").slice(0, 1),
+                    "ids": pa.array([ids[order].tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary()),
+                })
+
+    return ordered.mapInArrow(pack, "reach double, ids binary, vectors binary")
+
+
+def _matrix(factors: pa.Array) -> np.ndarray:
+    return factors.flatten().to_numpy(zero_copy_only=False).reshape(len(factors), -1)
+
+
+class BestItems:
+    """The best ``n`` items so far of each user of a block."""
+
+    def __init__(self, n: int, single_precision: bool = False, decimals: int | None = None):
+        self.n = n
+        self.type = np.float32 if single_precision else np.float64
+        self.decimals = decimals
+        # How far rounding may lift a score above the product of the lengths.
+        self.rounding = 1 + (1e-5 if single_precision else 1e-9), 0.0 if decimals is None else 10.0**-decimals
+        self.users = np.zeros(0, np.int32)
+        self.seen: list[np.ndarray | None] = []
+
+    def add_users(self, batch: pa.RecordBatch) -> None:
+        vectors, ids = _matrix(batch.column("factors")), batch.column("id").to_numpy()
+        first = not len(self.users)
+        self.vectors = vectors if first else np.concatenate([self.vectors, vectors])
+        self.users = np.concatenate([self.users, ids])
+        self.seen += [s.values.to_numpy() if s.is_valid else None for s in batch.column("seen")]
+        self.lengths = np.sqrt((self.vectors**2).sum(axis=1))
+        self.scores = np.full((len(self.users), self.n), -np.inf)
+        self.items = np.zeros((len(self.users), self.n), np.int32)
+
+    def offer(self, reach: float, ids: bytes, vectors: bytes) -> None:
+        """Take in a block of items whose vectors are at most ``reach`` long, ids ascending."""
+        ids = np.frombuffer(ids, np.int32)
+        vectors = np.frombuffer(vectors, np.float64).reshape(len(ids), -1)
+        factor, slack = self.rounding
+        open_ = np.flatnonzero(self.lengths * reach * factor + slack >= self.scores[:, -1])
+        narrow = vectors.astype(self.type)
+        for start in range(0, len(open_), _ROWS_PER_GEMM):
+            self._merge(open_[start : start + _ROWS_PER_GEMM], ids, vectors, narrow)
+
+    def _merge(self, users: np.ndarray, ids: np.ndarray, vectors: np.ndarray, narrow: np.ndarray) -> None:
+        s = self.vectors[users].astype(self.type) @ narrow.T
+        if self.decimals is not None:
+            s = np.round(s, self.decimals) + 0.0  # no negative zeros
+        for row, user in enumerate(users):
+            if self.seen[user] is not None and len(self.seen[user]):
+                at = np.minimum(np.searchsorted(ids, self.seen[user]), len(ids) - 1)
+                s[row, at[ids[at] == self.seen[user]]] = -np.inf
+        bar = self.scores[users, -1]
+        least = bar - np.abs(np.where(np.isfinite(bar), bar, 0)) * (self.rounding[0] - 1)
+        if len(ids) > self.n:
+            least = np.maximum(least, np.partition(s, len(ids) - self.n, axis=1)[:, len(ids) - self.n])
+        rows, cols = np.nonzero((s >= least[:, None]) & (s > -np.inf))
+        if not len(rows):
+            return
+        exact = np.einsum("ij,ij->i", self.vectors[users[rows]], vectors[cols]) if self.type is np.float32 else s[rows, cols]
+        # The new items and those kept before, best first for each user.
+        rows = np.concatenate([rows, np.repeat(np.arange(len(users)), self.n)])
+        score = np.concatenate([exact, self.scores[users].ravel()])
+        item = np.concatenate([ids[cols], self.items[users].ravel()])
+        order = np.lexsort((item, -score, rows))
+        rows = rows[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")
+        kept = place < self.n
+        order, rows, place = order[kept], users[rows[kept]], place[kept]
+        self.scores[rows, place], self.items[rows, place] = score[order], item[order]
+
+    def ranked(self) -> pa.RecordBatch:
+        rows, place = np.nonzero(self.scores > -np.inf)
+        return pa.record_batch({
+            "userid": self.users[rows], "rank": (place + 1).astype(np.int32),
+            "itemid": self.items[rows, place], "score": self.scores[rows, place],
+        })
 
 
 def most_similar(vectors: DataFrame, n: int = 10) -> DataFrame:
@@ -176,57 +254,7 @@ def most_similar(vectors: DataFrame, n: int = 10) -> DataFrame:
         F.array("itemid").alias("itself"),
     )
     count = vectors.count()
-    top = top_n_by_dot(unit, unit, n, user_col="itemid", seen_col="itself", decimals=8, user_count=count, item_count=count)
+    top = top_n_by_dot(unit, unit, n, user_col="itemid", seen_col="itself", decimals=8, user_count=count)
     return top.select(
         F.col("userid").alias("itemid"), "rank", F.col("itemid").alias("similar_itemid"), F.col("score").alias("similarity")
     )
-
-
-def _block_top_n(
-    left: pd.DataFrame, right: pd.DataFrame, n: int, f32: bool, decimals: int | None = None
-) -> pd.DataFrame:
-    empty = pd.DataFrame({"userid": pd.Series([], dtype="int32"), "itemid": pd.Series([], dtype="int32"),
-                          "score": pd.Series([], dtype="float64"), "pos": pd.Series([], dtype="int32")})
-    if left.empty or right.empty:
-        return empty
-    right = right.sort_values("id", kind="stable")
-    item_ids = right["id"].to_numpy(dtype=np.int64)
-    v64 = np.stack(right["f"].to_numpy()).astype(np.float64)
-    v = v64.astype(np.float32) if f32 else v64
-    user_ids = left["id"].to_numpy(dtype=np.int64)
-    u_all = np.stack(left["f"].to_numpy()).astype(np.float64)
-    n_items = len(item_ids)
-    out = []
-    for start in range(0, len(user_ids), _ROWS_PER_GEMM):
-        u64 = u_all[start:start + _ROWS_PER_GEMM]
-        s = (u64.astype(np.float32) if f32 else u64) @ v.T
-        if decimals is not None:
-            s = np.round(s, decimals) + 0.0  # no negative zeros
-        if "seen" in left:
-            for row, ids in enumerate(left["seen"].iloc[start:start + _ROWS_PER_GEMM]):
-                s[row, np.isin(item_ids, ids)] = -np.inf
-        if n_items > n:
-            nth = np.partition(s, n_items - n, axis=1)[:, n_items - n]
-            rows, cols = np.nonzero(s >= nth[:, None])
-        else:
-            rows, cols = np.nonzero(np.ones_like(s, dtype=bool))
-        vals = s[rows, cols]
-        wanted = vals > -np.inf
-        rows, cols, vals = rows[wanted], cols[wanted], vals[wanted]
-        order = np.lexsort((cols, -vals, rows))
-        rows, cols = rows[order], cols[order]
-        first = np.searchsorted(rows, rows, side="left")
-        pos = np.arange(len(rows)) - first
-        sel = pos < n
-        rows, cols, pos = rows[sel], cols[sel], pos[sel]
-        score = np.einsum("ij,ij->i", u64[rows], v64[cols]) if f32 else s[rows, cols]
-        if f32:  # rank what was kept by the scores that are reported
-            order = np.lexsort((cols, -score, rows))
-            rows, cols, score = rows[order], cols[order], score[order]
-        out.append(pd.DataFrame({
-            "userid": user_ids[start + rows].astype(np.int32),
-            "itemid": item_ids[cols].astype(np.int32),
-            "score": score.astype(np.float64),
-            "pos": pos.astype(np.int32),
-        }))
-    return pd.concat(out, ignore_index=True) if out else empty

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingkit import schemas
 from ratingkit.config import new_work_dir
-from ratingkit.operators import codec, topn
+from ratingkit.operators import codec, together, topn
 from ratingkit.sources.store import VersionedTable
 from ratingkit.sources.tables import TableFolder
 
@@ -31,6 +31,23 @@ def similar_items(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     return topn.most_similar(TableFolder(spark, tables).item_vectors, n)
 
 
+ITEMS_RATED_TOGETHER_SQL = """
+WITH p AS (SELECT DISTINCT userid, itemid FROM ratings),
+c AS (SELECT itemid, count(*) AS raters FROM p GROUP BY itemid),
+s AS (SELECT a.itemid, b.itemid AS other_itemid, count(*) AS shared_users
+      FROM p a JOIN p b ON a.userid = b.userid AND a.itemid <> b.itemid GROUP BY ALL),
+o AS (SELECT s.*, s.shared_users / CAST(x.raters + y.raters - s.shared_users AS DOUBLE) AS overlap
+      FROM s JOIN c x ON x.itemid = s.itemid JOIN c y ON y.itemid = s.other_itemid),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY itemid ORDER BY overlap DESC, other_itemid) AS INTEGER) AS rank FROM o)
+SELECT itemid, rank, other_itemid, shared_users, overlap FROM r WHERE rank <= 10
+"""
+
+
+def items_rated_together(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """For each item, the ``n`` other items that share most of its raters."""
+    return together.rated_together(TableFolder(spark, tables).ratings, n)
+
+
 def refresh_item_catalog(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """The catalog with the newest Item payload of each item in place of its record.
 

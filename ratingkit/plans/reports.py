@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.operators import evaluation, splits, stats, topn
+from ratingkit.operators import evaluation, history, splits, stats, topn
 from ratingkit.sources.tables import TableFolder
 
 # Shared SQL predicates of the three splits.
@@ -248,3 +248,25 @@ def most_rated_by_genre(spark: SparkSession, tables: str) -> DataFrame:
     """Per genre, its ten items with the most rating rows."""
     t = TableFolder(spark, tables)
     return topn.most_rated_by_genre(t.ratings, t.item_catalog, 10)
+
+
+RATINGS_WITH_HISTORY_SQL = """
+SELECT index, userid, itemid, rating, timestamp,
+       CASE WHEN timestamp IS NOT NULL THEN count(r) OVER u END AS user_n,
+       CASE WHEN timestamp IS NOT NULL THEN avg(r) OVER u END AS user_mean,
+       CASE WHEN timestamp IS NOT NULL THEN count(r) OVER i END AS item_n,
+       CASE WHEN timestamp IS NOT NULL THEN avg(r) OVER i END AS item_mean
+FROM (SELECT *, CASE WHEN timestamp IS NOT NULL THEN CAST(rating AS DOUBLE) END AS r FROM ratings)
+WINDOW u AS (PARTITION BY userid ORDER BY timestamp NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       i AS (PARTITION BY itemid ORDER BY timestamp NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def ratings_with_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rating with its user's and item's earlier count and mean, as features free of later ratings."""
+    return history.with_history(TableFolder(spark, tables).ratings)
+
+
+def rating_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Per item, when 10, 50 and 90 percent of its ratings had come in, approximately."""
+    return stats.rating_time_quantiles(TableFolder(spark, tables).ratings)

@@ -141,11 +141,11 @@ def _recommendation_users(t: TableFolder) -> DataFrame:
 
 
 def _top_n(t: TableFolder, n: int, single_precision: bool = False) -> DataFrame:
-    # The stored vector tables bound both block counts; Parquet counts them
-    # from file footers, so sizing costs no pass over the ratings.
+    # The stored vectors bound the number of users; Parquet counts them from
+    # file footers, so sizing the blocks costs no pass over the ratings.
     return topn.top_n_by_dot(
         _recommendation_users(t), t.item_vectors, n, single_precision=single_precision,
-        user_count=t.user_vectors.count(), item_count=t.item_vectors.count(),
+        user_count=t.user_vectors.count(),
     )
 
 
@@ -188,7 +188,7 @@ def recommend_unrated_items(spark: SparkSession, tables: str, n: int = 10) -> Da
     rated = t.ratings.groupBy("userid").agg(F.collect_set("itemid").alias("rated"))
     users = _recommendation_users(t).join(rated, "userid")
     return topn.top_n_by_dot(
-        users, t.item_vectors, n, seen_col="rated", user_count=t.user_vectors.count(), item_count=t.item_vectors.count()
+        users, t.item_vectors, n, seen_col="rated", user_count=t.user_vectors.count()
     )
 
 

@@ -26,7 +26,8 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingkit import schemas
@@ -142,16 +143,83 @@ class VersionedTable:
         tag = tag or _new_tag()
         self.log.commit(tag, Change(self.name, [self._write_data(df, tag)], False))
 
+    def added(self, df: DataFrame, tag: str) -> Change:
+        """The change to a version that has ``df`` besides the current rows; writes ``df``."""
+        return Change(self.name, [self._write_data(df, tag)], True)
+
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Commit a version holding the current rows plus ``df``."""
         tag = tag or _new_tag()
-        self.log.commit(tag, Change(self.name, [self._write_data(df, tag)], True))
+        self.log.commit(tag, self.added(df, tag))
 
     def clear(self, tag: str | None = None) -> None:
         """Commit an empty version (the table exists with its types)."""
         self.commit_paths([], tag)
 
 
+class BucketedTable:
+    """A keyed table in hash buckets, of which a commit replaces only those that change.
+
+    Every bucket has its own data folders; one commit record names the new ones
+    of all buckets that it replaces, so a reader never sees some of them old and
+    others new. Choose ``buckets`` so that one of them is a modest write, and
+    for a large table so that a typical change leaves most of them alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "id", buckets: int = 32, new: bool = False):
+        """``buckets`` holds for a new table; an existing one keeps its number."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.log = CommitLog(spark, f"{self.root}/_log", new)
+        names = [c["table"] for r in self.log.records()[:1] for c in r["changes"]]
+        self.buckets = int(names[0].rsplit("-", 1)[-1]) if names else buckets
+
+    def _name(self, bucket: int) -> str:
+        return f"bucket-{bucket}-of-{self.buckets}"
+
+    def bucket_of(self, key: Column) -> Column:
+        """The bucket (INT) that a key belongs to."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return bool(self.log.records())
+
+    def committed_tags(self) -> set[str]:
+        return {r["tag"] for r in self.log.records()}
+
+    def paths(self) -> dict[str, list[str]]:
+        """The data folders of each bucket, by its name."""
+        return {c["table"]: c["paths"] for r in self.log.records() for c in r["changes"]}
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        """The rows of some buckets, by default of all."""
+        known = self.paths()
+        wanted = range(self.buckets) if buckets is None else sorted(buckets)
+        paths = [p for b in wanted for p in known.get(self._name(b), [])]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return schemas.conform(self.spark.read.schema(self.schema).parquet(*paths), self.schema)
+
+    def replace(self, df: DataFrame, tag: str | None = None, buckets: set[int] | None = None) -> None:
+        """Commit ``df`` as the whole new content of some buckets, by default of all."""
+        tag = tag or _new_tag()
+        path = f"{self.root}/data-{tag}"
+        rows = schemas.conform(df, self.schema).withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        # Each bucket in few files, a large one in several tasks.
+        rows.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        filled = set()
+        if path_exists(self.spark, path):
+            filled = {int(r[0]) for r in self.spark.read.parquet(path).select("_bucket").distinct().collect()}
+        changed = set(range(self.buckets)) if buckets is None else buckets
+        if filled - changed:
+            raise ValueError(f"rows of buckets that should stay: {sorted(filled - changed)}")
+        self.log.commit(tag, *(
+            Change(self._name(b), [f"{path}/_bucket={b}"] if b in filled else [], False) for b in sorted(changed)
+        ))
+
+
 def _new_tag() -> str:
     return uuid.uuid4().hex[:16]
 

@@ -55,7 +55,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+def run_stream(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a query that goes on from its checkpoint; ``once`` takes what is there and ends."""
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     q = writer.start()
@@ -86,7 +87,7 @@ def ingest_lines(lines: DataFrame, sink: str, checkpoint: str, once: bool = True
             f"{sink}/progress/batch_id={batch_id}"
         )
 
-    return _run(lines.writeStream.foreachBatch(write_batch), checkpoint, once)
+    return run_stream(lines.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
 def ingested_ratings(spark: SparkSession, sink: str) -> DataFrame:
@@ -122,7 +123,7 @@ def count_lines_per_item(lines: DataFrame, sink: str, checkpoint: str, once: boo
     """Running ``(itemid, n)`` of well-formed lines; updates appended per batch."""
     counts = _well_formed(lines).groupBy("itemid").agg(F.count("*").alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_append_updates(sink))
-    return _run(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once)
 
 
 def count_lines_per_day(lines: DataFrame, sink: str, checkpoint: str, watermark: str = "7 days",
@@ -143,7 +144,7 @@ def count_lines_per_day(lines: DataFrame, sink: str, checkpoint: str, watermark:
         .select("day", "n")
     )
     writer = daily.writeStream.outputMode("update").foreachBatch(_append_updates(sink))
-    return _run(writer, checkpoint, once)
+    return run_stream(writer, checkpoint, once)
 
 
 def latest_counts(spark: SparkSession, sink: str, key: str, key_type: str) -> DataFrame:

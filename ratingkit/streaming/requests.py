@@ -9,8 +9,8 @@ redone from the previous version. A retried request, an exact copy of an
 earlier row, takes effect once even across micro-batches, because requests
 whose id already has an outcome from an earlier batch are dropped.
 
-Every batch rewrites the whole snapshot, which suits modest tables or long
-trigger intervals.
+The documents lie in hash buckets. A micro-batch reads only the buckets that
+its requests name, and writes anew only those with a document that changed.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingkit import schemas
 from ratingkit.operators import keyed, replay
-from ratingkit.sources.store import VersionedTable
-from ratingkit.streaming.ratings import _run, stream_path
+from ratingkit.sources.store import BucketedTable
+from ratingkit.streaming.ratings import run_stream, stream_path
 
 
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def request_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def apply_request_stream(
-    requests: DataFrame, table: VersionedTable, checkpoint: str, once: bool = True
+    requests: DataFrame, table: BucketedTable, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Apply each micro-batch of requests to ``table`` (see module docs)."""
     outcomes_root = f"{table.root}/_outcomes"
@@ -49,11 +49,19 @@ def apply_request_stream(
             fresh = batch.join(earlier, "request_id", "left_anti")
         except AnalysisException:
             fresh = batch
-        docs = table.read()
         keyed.parse_requests(fresh).write.mode("overwrite").parquet(f"{table.root}/_parsed/batch_id={batch_id}")
         parsed = spark.read.parquet(f"{table.root}/_parsed/batch_id={batch_id}")
+        docs = table.read(_buckets(table, parsed))
         staged = f"{outcomes_root}/batch_id={batch_id}"
         replay.replay(docs, parsed).write.mode("overwrite").parquet(staged)
-        table.replace(replay.next_snapshot(docs, spark.read.parquet(staged)), tag)
+        replayed = spark.read.parquet(staged)
+        changed = _buckets(table, replayed.where(F.col("outcome").isin(*replay.CHANGES)))
+        table.replace(replay.next_snapshot(table.read(changed), replayed), tag, changed)
 
-    return _run(requests.writeStream.foreachBatch(write_batch), checkpoint, once)
+    return run_stream(requests.writeStream.foreachBatch(write_batch), checkpoint, once)
+
+
+def _buckets(table: BucketedTable, requests: DataFrame) -> set[int]:
+    """The buckets of the requests' documents; at most as many as the table has."""
+    found = requests.where("target IS NOT NULL").select(table.bucket_of(F.col("target"))).distinct()
+    return {r[0] for r in found.collect()}

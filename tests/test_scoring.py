@@ -122,3 +122,25 @@ def test_splits_are_disjoint_and_complete(spark):
     per_index = labelled.groupBy("index").agg(F.count_distinct("split").alias("k"))
     mixed = per_index.join(ratings.where("rating IS NULL").select("index").distinct(), "index", "left_anti")
     assert mixed.where("k > 1").count() == 0
+
+
+def test_items_that_are_too_short_to_matter_are_skipped(monkeypatch):
+    """Two users; the second block of items can still tie for the one whose best score is low."""
+    import pyarrow as pa
+
+    best = topn.BestItems(1)
+    best.add_users(pa.record_batch({
+        "id": pa.array([1, 2], pa.int32()), "factors": pa.array([[1.0, 0.0], [0.0, 1.0]]), "seen": pa.array([None, None], pa.list_(pa.int32()))}))
+    multiplied = []
+    merge = topn.BestItems._merge
+    monkeypatch.setattr(topn.BestItems, "_merge", lambda self, users, *rest: (multiplied.append(users.tolist()), merge(self, users, *rest)))
+
+    def offer(reach, items):
+        ids = np.array([i for i, _ in items], np.int32)
+        best.offer(reach, ids.tobytes(), np.array([v for _, v in items], float).tobytes())
+
+    offer(5.0, [(7, (4.0, 1.0)), (9, (5.0, 0.0))])
+    offer(1.0, [(3, (0.0, 1.0))])  # equals the second user's best score, and has the lower id
+    offer(0.5, [(1, (0.5, 0.0))])
+    assert multiplied == [[0, 1], [1]]
+    assert [list(r.values()) for r in best.ranked().to_pylist()] == [[1, 1, 9, 5.0], [2, 1, 3, 1.0]]

@@ -9,11 +9,13 @@ import time
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from ratingkit import schemas
 from ratingkit.config import new_work_dir
 from ratingkit.operators import ingest, keyed, replay
-from ratingkit.sources.store import VersionedTable
+from ratingkit.sources.store import BucketedTable
 from ratingkit.streaming import ratings as rstream
 from ratingkit.streaming import requests as qstream
 
@@ -106,7 +108,7 @@ def test_stream_requests_equal_batch_replay_with_retries_across_batches(spark):
                        coerce_timestamps="us")
         time.sleep(0.05)
     docs = spark.createDataFrame([("a", 1, 1, 1, 1, 4, 0), ("b", 3, 2, 1, 1, 5, 0)], schemas.RATING_DOC)
-    table = VersionedTable(spark, f"{work}/documents", schemas.RATING_DOC)
+    table = BucketedTable(spark, f"{work}/documents", schemas.RATING_DOC)
     table.replace(docs, "start")
     stream = qstream.request_stream(spark, landing, files_per_batch=1)
     qstream.apply_request_stream(stream, table, f"{work}/ckpt")
@@ -117,3 +119,31 @@ def test_stream_requests_equal_batch_replay_with_retries_across_batches(spark):
     want = sorted(tuple(r) for r in replay.next_snapshot(docs, replayed).collect())
     assert got == want
     assert dict((r[0], r[1]) for r in got)["a"] == 3
+
+
+def test_a_micro_batch_rewrites_only_the_buckets_that_change(spark):
+    work = new_work_dir(spark, "t-buckets")
+    table = BucketedTable(spark, f"{work}/documents", schemas.RATING_DOC, buckets=16)
+    table.replace(spark.createDataFrame([(f"d{i}", 1, i, 1, 1, 4, 0) for i in range(100)], schemas.RATING_DOC), "start")
+    before = table.paths()
+    requests = [(1, "b", "update", "d1", None, '{"rating": 2}', None), (2, "b", "delete", "d2", None, None, None),
+                (3, "b", "get", "d3", None, None, None), (4, "b", "update", "nowhere", None, "{}", None)]
+    spark.createDataFrame(requests, schemas.DOC_REQUEST).write.parquet(f"{work}/landing")
+    qstream.apply_request_stream(qstream.request_stream(spark, f"{work}/landing"), table, f"{work}/ckpt")
+    # Another session finds the same buckets, whatever it asks for.
+    table = BucketedTable(spark, f"{work}/documents", schemas.RATING_DOC, buckets=5)
+    ids = spark.createDataFrame([("d1",), ("d2",)], "id string")
+    named = {f"bucket-{r[0]}-of-16" for r in ids.select(table.bucket_of(F.col("id"))).collect()}
+    assert {name for name, paths in table.paths().items() if paths != before[name]} == named
+    got = {r.id: (r.version, r.rating) for r in table.read().collect()}
+    assert got == {f"d{i}": (1, 4) for i in range(100) if i != 2} | {"d1": (2, 2)}
+    outcomes = spark.read.parquet(f"{table.root}/_outcomes").select("request_id", "outcome").collect()
+    assert dict(map(tuple, outcomes)) == {1: "updated", 2: "deleted", 3: "found", 4: "missing"}
+
+
+def test_rows_of_a_bucket_that_should_stay_are_refused(spark):
+    table = BucketedTable(spark, new_work_dir(spark, "t-refuse"), schemas.RATING_DOC, buckets=16)
+    rows = spark.createDataFrame([(f"d{i}", 1, i, 1, 1, 4, 0) for i in range(20)], schemas.RATING_DOC)
+    with pytest.raises(ValueError, match="should stay"):
+        table.replace(rows, buckets={3})
+    assert not table.exists() and table.read().count() == 0
