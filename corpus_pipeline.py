@@ -6,16 +6,26 @@ again, so a stage can be rerun by itself and no stage recomputes another.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingkit.config import new_work_dir
 from ratingkit.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 
 
+def _kept(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` for which the judgement meets a condition; columns it might replace keep their values."""
+    names = {c: c if c in ("doc_id", "text", "lang", "source") else f"__column_{i}" for i, c in enumerate(docs.columns)}
+    found = judged(docs.toDF(*names.values())).where(condition)
+    return found.select(*[F.col(inner).alias(c) for c, inner in names.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier finds toxic for their language go."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return toxicity.with_toxicity(docs, labels).where("NOT toxic").select(docs.columns)
+    return _kept(docs, lambda d: toxicity.with_toxicity(d, labels), "NOT toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that copy a notable part of their words from benchmark items go."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.with_benchmark_matches(docs, benchmark).where("NOT contaminated").select(docs.columns)
+    return _kept(docs, lambda d: decontamination.with_benchmark_matches(d, benchmark), "NOT contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

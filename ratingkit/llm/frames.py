@@ -59,7 +59,9 @@ def append_columns(
                     for x, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *new.names])
 
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, *new.fields]))
+    # Python can't be given a column with a dot in its name.
+    plain = kept.toDF(*[f"__column_{i}" if "." in c else c for i, c in enumerate(kept.columns)])
+    return plain.mapInArrow(run, StructType([*plain.schema.fields, *new.fields])).toDF(*kept.columns, *new.names)
 
 
 def _arrow_type(name: str) -> pa.DataType:

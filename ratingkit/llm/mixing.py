@@ -5,16 +5,20 @@ its documents that a hash decides. Every output shard draws how many of its
 slots each source gets. The slots of a source then run through its blocks in
 a pseudorandom order, a new one each time all have been used, and slots meet
 blocks in a join on the block's index.
+
+The driver knows one row per source. Each task works out the draws of its own
+output shards from the seed and their numbers.
 """
 
 from __future__ import annotations
 
-import math
-import random
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit.llm.frames import append_columns, numbered, staged, text_bytes
@@ -61,43 +65,115 @@ def target_sizes(sizes: list[int], weights: list[float], max_repeats: int = MAX_
     return targets
 
 
-def draw_counts(slots: list[int], shard_slots: int, seed: int) -> np.ndarray:
-    """Slots of each source (column) in each output shard (row).
+def permuted(index: np.ndarray, n: int, key: tuple[int, ...], back: bool = False) -> np.ndarray:
+    """Where a permutation of 0 to ``n - 1``, chosen by ``key``, puts each index; ``back`` undoes it.
 
-    Multinomial draws by what each source has left, so that all its slots are
-    dealt out and the mix meets its targets.
+    A few rounds mix one half of an index's bits into the other, which permutes
+    a range of up to four times ``n``; an index outside of ``n`` is mixed again.
     """
-    rng, left, rows = np.random.default_rng(seed), np.array(slots, np.int64), []
-    while left.sum():
-        row = np.zeros_like(left)
-        while (short := min(shard_slots - row.sum(), left.sum())) > 0:
-            drawn = np.minimum(rng.multinomial(short, left / left.sum()), left)
-            row += drawn
-            left -= drawn
-        rows.append(row)
-    return np.array(rows, np.int64).reshape(len(rows), len(slots))
-
-
-def _slot_rows(sizes: list[int], targets: list[float], block_words: int, shard_slots: int, seed: int) -> list[tuple]:
-    """Per output shard and source: its slots, and the permutations they run through."""
-    blocks = [-(-s // block_words) for s in sizes]
-    slots = []
-    for size, target, n in zip(sizes, targets, blocks, strict=True):
-        passes, rest = divmod(target, size) if size else (0, 0)
-        slots.append(int(passes) * n + min(n, round(rest / block_words)))
-    rng, steps = random.Random(seed), []
-    for n in blocks:
-        step = rng.randrange(n) if n > 1 else 1
-        while math.gcd(step, max(n, 1)) != 1:
-            step = rng.randrange(n)
-        steps.append((step, rng.randrange(max(n, 1))))
-    rows, given = [], [0] * len(sizes)
-    for shard, counts in enumerate(draw_counts(slots, shard_slots, seed)):
-        for s, count in enumerate(map(int, counts)):
-            if count:
-                rows.append((shard, s, given[s], count, blocks[s], *steps[s]))
-                given[s] += count
-    return rows
+    half = np.uint64(max(1, -(-(n - 1).bit_length() // 2)))
+    low = np.uint64((1 << int(half)) - 1)
+    keys = np.random.default_rng(key).integers(1 << 63, size=4, dtype=np.uint64)
+    out = index.astype(np.uint64)
+    open_ = np.arange(len(out))
+    while len(open_):
+        a, b = out[open_] >> half, out[open_] & low
+        for k in keys[::-1] if back else keys:
+            if back:
+                a, b = b, a
+            mixed = (b ^ k) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            a ^= mixed >> np.uint64(32) & low
+            if not back:
+                a, b = b, a
+        out[open_] = a << half | b
+        open_ = open_[out[open_] >= n]
+    return out.astype(np.int64)
+
+
+@dataclass
+class Slots:
+    """How often the mix takes the blocks of each source, and which output shards get them."""
+
+    blocks: list[int]  # of each source
+    slots: list[int]  # for each source, running through its blocks again and again
+    last_words: list[int]  # that the source's last slot takes
+    block_words: int
+    shard_slots: int
+    seed: int
+
+    @classmethod
+    def of(cls, sizes: list[int], targets: list[float], block_words: int, shard_slots: int, seed: int) -> Slots:
+        """Slots that take each source's target to the word."""
+        made = cls([-(-size // block_words) for size in sizes], [], [], block_words, shard_slots, seed)
+        for s, (size, target) in enumerate(zip(sizes, targets, strict=True)):
+            passes, rest = divmod(round(target), size) if size else (0, 0)
+            n = made.blocks[s]
+            # The source's last block may be short, so it matters when its turn comes.
+            missing = n * block_words - size
+            turn = int(permuted(np.array([n - 1]), n, (seed, s, passes), back=True)[0]) if rest else 0
+            count = -(-rest // block_words)
+            if turn < count and count * block_words - missing < rest:
+                count += 1
+            over = count * block_words - (missing if turn < count else 0) - rest
+            short = missing if rest and turn == count - 1 else 0
+            made.slots.append(passes * n + count)
+            made.last_words.append(block_words - short - over if rest else block_words)
+        return made
+
+    @property
+    def shards(self) -> int:
+        return -(-sum(self.slots) // self.shard_slots)
+
+    def drawn(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each source's slots in an output shard, and how many the shards before it have.
+
+        Multinomial draws, given that all shards together use up all slots: the
+        slots are split between two halves of the shards, then again, down to one.
+        """
+        counts, before = np.array(self.slots, np.int64), np.zeros(len(self.slots), np.int64)
+        low, high = 0, self.shards
+        while high - low > 1:
+            middle = (low + high) // 2
+            room = (middle - low) * self.shard_slots
+            rng = np.random.default_rng((self.seed, low, high))
+            left = rng.binomial(counts, room / counts.sum())
+            while gap := room - int(left.sum()):
+                free = counts - left if gap > 0 else left
+                left += np.sign(gap) * np.minimum(rng.multinomial(abs(gap), free / free.sum()), free)
+            if shard < middle:
+                counts, high = left, middle
+            else:
+                counts, before, low = counts - left, before + left, middle
+        return counts, before
+
+    def rows(self, shard: int) -> pa.RecordBatch:
+        """The blocks of an output shard: source, block, the pass through the source, slot and words."""
+        counts, before = self.drawn(shard)
+        parts = []
+        for s in np.flatnonzero(counts):
+            turn = before[s] + np.arange(counts[s])
+            passes, place = np.divmod(turn, self.blocks[s])
+            block = np.empty_like(place)
+            for p in np.unique(passes):
+                block[passes == p] = permuted(place[passes == p], self.blocks[s], (self.seed, int(s), int(p)))
+            words = np.where(turn == self.slots[s] - 1, self.last_words[s], self.block_words)
+            parts.append(np.stack([np.full_like(block, s), block, passes, words]))
+        s, block, passes, words = np.concatenate(parts, axis=1)
+        # Within the shard the sources take turns at random.
+        slot = np.random.default_rng((self.seed, shard)).permutation(len(s))
+        return pa.record_batch({
+            "s": s.astype(np.int32), "block": block, "pass": passes.astype(np.int32), "words": words.astype(np.int32),
+            "shard": np.full(len(s), shard), "slot": slot.astype(np.int32)})
+
+
+def _slot_table(spark: SparkSession, slots: Slots) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column(0).to_pylist():
+                yield slots.rows(shard)
+
+    return spark.range(slots.shards).mapInArrow(run, "s int, block bigint, pass int, words int, shard bigint, slot int")
 
 
 def plan_mix(
@@ -110,8 +186,9 @@ def plan_mix(
 
     Columns: doc_id, source, size (words), source_size, target (words to take
     from the source, DOUBLE), taken (words taken, repeats counted) and
-    stretches, an array of (start, end, shards): word positions of the document
-    in a block, and the output shards that hold it, one entry per use.
+    stretches, an array of (pass, start, end, shard, slot): for each use of a
+    block, the word positions of the document in it, and the output shard and
+    slot that hold it. ``pass`` counts the runs through the source, from 0.
 
     Sources sort by code point, null last, and take ``weights`` in turn. A
     document without words gives none. Reruns on the same rows agree. The
@@ -151,30 +228,31 @@ def plan_mix(
         "s", "first", "size",
         F.explode(F.expr(f"sequence(first div {block_words}, (first + size - 1) div {block_words})")).alias("block"),
     )
-    dealt = spark.createDataFrame(
-        _slot_rows(sizes, targets, block_words, shard_slots, seed),
-        "shard int, s int, given bigint, n bigint, blocks bigint, step bigint, shift bigint",
-    )
-    slots = dealt.select("shard", "s", "blocks", "step", "shift", F.explode(F.expr("sequence(given, given + n - 1)")).alias("slot"))
-    # Each pass through the blocks shifts the permutation by another amount.
-    index = F.expr("(slot % blocks * step + shift * (1 + slot div blocks)) % blocks")
-    used = slots.groupBy("s", index.alias("block")).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    begin = F.col("block") * block_words - F.col("first")
     taken = (
-        pieces.join(used, ["s", "block"])
+        pieces.join(_slot_table(spark, Slots.of(sizes, targets, block_words, shard_slots, seed)), ["s", "block"])
         .select("s", "first", "size", F.struct(
-            F.greatest(F.col("block") * block_words - F.col("first"), F.lit(0)).alias("start"),
-            F.least((F.col("block") + 1) * block_words - F.col("first"), "size").alias("end"),
-            "shards",
+            "pass", F.greatest(begin, F.lit(0)).alias("start"), F.least(begin + F.col("words"), "size").alias("end"), "shard", "slot",
         ).alias("stretch"))
+        .where("stretch.end > stretch.start")
         .groupBy("s", "first", "size")
-        .agg(F.sum((F.col("stretch.end") - F.col("stretch.start")) * F.size("stretch.shards")).alias("taken"),
-             F.sort_array(F.collect_list("stretch")).alias("stretches"))
+        .agg(F.sum(F.col("stretch.end") - F.col("stretch.start")).alias("taken"), F.sort_array(F.collect_list("stretch")).alias("stretches"))
     )
     return placed.join(taken, ["s", "first", "size"], "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "stretches", *key
     )
 
 
+def mixed_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The blocks of the mix: (shard, slot, source, doc_id, start, end), one row per document in a block.
+
+    ``start`` and ``end`` are word positions in the document. Options are those of ``plan_mix``.
+    """
+    return plan_mix(docs, doc_id, text, source, **options).select("source", "doc_id", F.inline("stretches")).select(
+        "shard", "slot", "source", "doc_id", "start", "end"
+    )
+
+
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
@@ -185,13 +263,10 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     absent. Rows with a null or repeated doc_id each count as a document.
     """
     rows = numbered(docs, "mix-rows")
-    plan = plan_mix(rows, doc_id, text, source, row="__row", **options).where("taken > 0").select(
-        "__row",
-        F.transform("stretches", lambda x: F.struct(x.start, x.end, F.size(x.shards).alias("uses"))).alias("__taken"),
-    )
-    repeats = F.sequence(F.lit(1), F.array_max(F.transform("__taken", lambda x: x.uses)))
+    plan = plan_mix(rows, doc_id, text, source, row="__row", **options).where("taken > 0").select("__row", F.col("stretches").alias("__taken"))
+    passes = F.array_distinct(F.transform("__taken", lambda x: x["pass"]))
     rows = rows.join(plan, "__row").withColumn(
-        "__taken", F.flatten(F.transform(repeats, lambda n: _unbroken(F.filter("__taken", lambda x: x.uses >= n))))
+        "__taken", F.flatten(F.transform(passes, lambda n: _unbroken(F.filter("__taken", lambda x: x["pass"] == n))))
     )
 
     def start():

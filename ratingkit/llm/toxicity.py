@@ -180,20 +180,20 @@ def best_threshold(bins: dict[int, list[int]]) -> float:
 
 
 def usable_labels(labels: DataFrame, learn: Column, doc_id: str, label: str) -> DataFrame:
-    """(__id, label) of each document that may be learnt from."""
+    """(__id, __label) of each document that may be learnt from."""
     usable = labels.where(learn & F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
-    return usable.groupBy(F.col(doc_id).alias("__id")).agg(F.max(label).alias("label"))
+    return usable.groupBy(F.col(doc_id).alias("__id")).agg(F.max(label).alias("__label"))
 
 
 def labelled_sample(docs: DataFrame, usable: DataFrame, doc_id: str, text: str, lang: str) -> list:
     """(id, text, lang, label) of at most ``CLASS_SAMPLE`` labelled documents of each class."""
     # Ids are drawn with a margin, as some have no document or one that is too long.
-    drawn = [usable.where(F.col("label") == c).orderBy(F.xxhash64("__id"), "__id").limit(2 * CLASS_SAMPLE) for c in (0, 1)]
+    drawn = [usable.where(F.col("__label") == c).orderBy(F.xxhash64("__id"), "__id").limit(2 * CLASS_SAMPLE) for c in (0, 1)]
     chosen = drawn[0].union(drawn[1])
     rows = (
         docs.join(F.broadcast(chosen), docs[doc_id] == chosen["__id"])  # 4 * CLASS_SAMPLE rows at most
         .where(F.length(text) <= SAMPLE_CHARACTERS)
-        .select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), "label")
+        .select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col("__label").alias("label"))
     )
     parts = [rows.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(CLASS_SAMPLE) for c in (0, 1)]
     return parts[0].union(parts[1]).collect()
@@ -232,9 +232,9 @@ def train(rows: list) -> TextClassifier:
 
 
 def thresholds(scored: DataFrame, lang: str) -> tuple[float, dict[str, float]]:
-    """The general cut and those of single languages, as log-odds, from rows with ``__odds`` and ``label``."""
+    """The general cut and those of single languages, as log-odds, from rows with ``__odds`` and ``__label``."""
     counts = scored.groupBy(
-        F.col(lang).alias("lang"), F.floor(F.col("__odds") * ODDS_BINS).cast("int").alias("bin"), "label"
+        F.col(lang).alias("lang"), F.floor(F.col("__odds") * ODDS_BINS).cast("int").alias("bin"), F.col("__label").alias("label")
     ).count()
     every: dict[int, list[int]] = {}
     by_lang: dict[str, dict[int, list[int]]] = {}
@@ -246,7 +246,7 @@ def thresholds(scored: DataFrame, lang: str) -> tuple[float, dict[str, float]]:
         return min(sum(n[c] for n in bins.values()) for c in (0, 1))
 
     return (
-        best_threshold(every) if least(every) else 0.0,
+        best_threshold(every) if least(every) >= LANGUAGE_MINIMUM else 0.0,
         {k: best_threshold(b) for k, b in by_lang.items() if k is not None and least(b) >= LANGUAGE_MINIMUM},
     )
 
@@ -268,7 +268,7 @@ def with_toxicity(
     spark = docs.sparkSession
     usable = staged(usable_labels(labels, F.lit(True) if learn is None else learn, doc_id, label), "toxicity-labels")
     found = docs.select(F.col(doc_id).alias("__id"), F.col(lang).alias("lang")).join(usable, "__id")
-    labelled = {(r.lang, r.label): r["count"] for r in found.groupBy("lang", "label").count().collect()}
+    labelled = {(r.lang, r.label): r["count"] for r in found.groupBy("lang", F.col("__label").alias("label")).count().collect()}
     used = training_part(labelled_sample(docs, usable, doc_id, text, lang), labelled)
     shared = spark.sparkContext.broadcast(train(used))
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.frames import without
+from ratingkit.llm.frames import staged, without
 
 #: Host with path, and the verdict on it. A rule covers all subdomains.
 RULES = {
@@ -99,9 +99,10 @@ def with_verdicts(pages: DataFrame, rules: dict[str, str] | None = None, page_id
 
     # How pages and rules are spread over the last label of the host.
     suffix = F.substring_index("host", ".", -1)
-    suffixes = parts.groupBy(suffix.alias("__suffix")).agg(
+    # Written first, so that its size decides how the pages meet it: a small table goes to them.
+    suffixes = staged(parts.groupBy(suffix.alias("__suffix")).agg(
         F.log1p(F.count("*")).alias("__pages"), ((F.coalesce(F.sum(blocked), F.lit(0)) + 1) / (F.count("rule") + 2)).alias("__blocked")
-    )
+    ), "url-suffixes")
     lexical = lexical_features(F.col(url), F.col("host"), F.col("path"))
     rows = parts.join(suffixes, suffix == F.col("__suffix")).withColumns({f"__{name}": c for name, c in lexical.items()})
     names = [*(f"__{name}" for name in lexical), "__pages", "__blocked"]

@@ -77,6 +77,42 @@ def test_benchmark_matches_equal_brute_force(spark, documents, pass_bytes):
         assert got[i].contaminated == (hit > 0 and 20 * hit >= n)
 
 
+def _shared_passages(text, item):
+    """Start and end of each passage that a text shares with an item and that can't go on to either side."""
+    words, other = ((t or "").lower().split() for t in (text, item))
+    size, found = min(13, len(other)), set()
+    for i in range(len(other) if size else 0):
+        for j in range(len(words)):
+            if i and j and other[i - 1] == words[j - 1]:
+                continue
+            n = 0
+            while i + n < len(other) and j + n < len(words) and other[i + n] == words[j + n]:
+                n += 1
+            if n >= size:
+                found.add((j, j + n))
+    return found
+
+
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 100])
+def test_matches_have_their_full_length(spark, documents, pass_bytes):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choices("abcdef", k=n))) for i, n in enumerate([60, 40, 20, 13, 5])]
+    texts = [" ".join([*rng.choices("abcdef", k=9), *items[i % 5][1].split()[i % 4 : 50 - i], *rng.choices("xyz", k=i)]) for i in range(20)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for r in decontamination.with_benchmark_matches(documents(texts, matches="x"), bench, pass_bytes=pass_bytes).collect():
+        want = {(str(i), *place) for i, item in items for place in _shared_passages(r.text, item)}
+        assert {tuple(m) for m in r.matches} == want and len(r.matches) == len(want)
+
+
+def test_parts_of_a_benchmark_hold_every_window_once():
+    words = [b"%d" % (i % 300) for i in range(1000)]
+    items = [("a", words, 0), ("b", words[:40], 0), (None, [], 0)]
+    parts = list(decontamination.in_parts(items, most_words=70))
+    assert all(len({w for _, own, _ in part for w in own}) <= 70 for part in parts)
+    starts = [(item, before + i) for part in parts for item, own, before in part for i in range(max(0, len(own) - 12))]
+    assert sorted(starts) == [("a", i) for i in range(988)] + [("b", i) for i in range(28)]
+
+
 def test_benchmark_may_be_empty(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     got = decontamination.with_benchmark_matches(documents(ODD), none)
@@ -282,7 +318,7 @@ def test_the_mix_meets_its_targets(spark, documents):
     for s in {r.source for r in plan}:
         own = [r for r in plan if r.source == s]
         assert sum(r["size"] for r in own) == own[0].source_size
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 32
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
     # The texts of the mix hold exactly the words that the plan takes.
     mixed = mixing.mix_documents(docs, block_words=16, shard_slots=100)
     assert mixed.columns == docs.columns
@@ -293,6 +329,35 @@ def test_the_mix_meets_its_targets(spark, documents):
     # Each row is one unbroken passage of its document.
     assert all(r.text in texts[r.doc_id] for r in mixed.collect())
     assert mixing.plan_mix(docs.limit(0)).count() == 0
+    # The blocks of the mix hold the same words, each slot at most a block of one source.
+    held, slots = {}, {}
+    for r in mixing.mixed_blocks(docs, block_words=16, shard_slots=100).collect():
+        held[r.doc_id] = held.get(r.doc_id, 0) + r.end - r.start
+        slots.setdefault((r.shard, r.slot), []).append((r.source, r.end - r.start))
+    assert held == words
+    assert all(sum(n for _, n in own) <= 16 and len({s for s, _ in own}) == 1 for own in slots.values())
+    assert max(slot for _, slot in slots) < 100
+
+
+def test_block_order_is_a_permutation():
+    for n in (1, 2, 3, 16, 17, 1000):
+        order = mixing.permuted(np.arange(n), n, (5, n))
+        assert sorted(order) == list(range(n)) and (mixing.permuted(order, n, (5, n), back=True) == np.arange(n)).all()
+    n = 5_000_000_000
+    some = np.random.default_rng(1).integers(0, n, 10_000)
+    order = mixing.permuted(some, n, (1, 2))
+    assert order.min() >= 0 and order.max() < n and (mixing.permuted(order, n, (1, 2), back=True) == some).all()
+
+
+def test_draws_of_all_output_shards_use_all_slots():
+    small = mixing.Slots.of([10_000, 777, 0, 5], [15_000.0, 2331.0, 0.0, 3.4], 16, 50, 9)
+    drawn = [small.drawn(shard) for shard in range(small.shards)]
+    assert (np.sum([c for c, _ in drawn], axis=0) == small.slots).all()
+    assert all(c.sum() == 50 for c, _ in drawn[:-1])
+    assert all((before == np.sum([c for c, _ in drawn[:i]], axis=0)).all() for i, (_, before) in enumerate(drawn))
+    # Billions of blocks cost a task no more than its own output shard.
+    large = mixing.Slots.of([640_000_000_000, 1_000_000], [960_000_000_000.0, 2_200_000.0], 128, 65_536, 9)
+    assert large.rows(large.shards // 2).num_rows == 65_536
 
 
 def test_the_mix_takes_rows_without_a_unique_id(spark, documents):
