@@ -230,7 +230,8 @@ def plan_mix(
     )
     begin = F.col("block") * block_words - F.col("first")
     taken = (
-        pieces.join(_slot_table(spark, Slots.of(sizes, targets, block_words, shard_slots, seed)), ["s", "block"])
+        # Both sides grow with the corpus, which Spark can't tell of rows made in tasks.
+        pieces.join(_slot_table(spark, Slots.of(sizes, targets, block_words, shard_slots, seed)).hint("merge"), ["s", "block"])
         .select("s", "first", "size", F.struct(
             "pass", F.greatest(begin, F.lit(0)).alias("start"), F.least(begin + F.col("words"), "size").alias("end"), "shard", "slot",
         ).alias("stretch"))
