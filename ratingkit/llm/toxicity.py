@@ -164,15 +164,15 @@ class TextClassifier:
 
 
 def best_threshold(bins: dict[int, list[int]]) -> float:
-    """The log-odds at which to cut, for the fewest errors with each class counting alike.
+    """The log-odds at which to cut, for the fewest errors.
 
     ``bins`` has the documents of class 0 and 1 in each bin; the cut is midway
     between two bins that have documents.
     """
     order = np.array(sorted(bins))
     plain, toxic = np.array([bins[b] for b in order], np.float64).T
-    missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
-    false = 1 - np.concatenate([[0], np.cumsum(plain)]) / plain.sum()
+    missed = np.concatenate([[0], np.cumsum(toxic)])
+    false = plain.sum() - np.concatenate([[0], np.cumsum(plain)])
     errors = missed + false
     best = np.flatnonzero(errors <= errors.min() + 1e-9)
     edges = np.concatenate([[order[0]], (order[1:] + order[:-1] + 1) / 2, [order[-1] + 1]])
