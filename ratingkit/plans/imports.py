@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.operators import ingest
+from ratingkit.config import new_work_dir
+from ratingkit.operators import codec, ingest
 from ratingkit.sources.store import RatingStore, path_exists
 from ratingkit.sources.tables import TableFolder, read_lines
 
@@ -272,35 +273,29 @@ def export_to_document_store(
     target: str,
     format: str = "json",
     options: dict[str, str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write ratings and recommendation lists as documents through a connector.
 
     Each record type goes to its own collection, ``<target>/Rating`` and
     ``<target>/User``. Pass the format name and options of a document-store
-    connector (for example the Elasticsearch Spark connector with its
-    ``es.resource`` option) to index them there; the default writes JSON
-    documents, one per line.
+    connector to index them there; the default writes JSON documents, one per
+    line, with null fields kept. A target that already holds documents is an
+    error, so that a rerun doesn't double them; ``mode="append"`` adds to it.
     """
-    opts = options or {}
-    lists_docs = lists.select(
-        "userid", F.when(F.col("itemids") == "", F.array().cast("array<int>"))
-        .otherwise(F.split("itemids", ",").cast("array<int>")).alias("itemids")
-    )
+    opts = {"ignoreNullFields": "false"} if format == "json" else {}
+    lists_docs = lists.select("userid", codec.list_item_ids(F.col("itemids")).alias("itemids"))
     for name, df in (("Rating", ratings), ("User", lists_docs)):
-        df.write.mode("append").format(format).options(**opts).save(f"{target}/{name}")
+        df.write.mode(mode).format(format).options(**opts | (options or {})).save(f"{target}/{name}")
 
 
 def export_ratings_documents(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Export ratings and lists as JSON documents; return per-type counts read back."""
-    from ratingkit.config import new_work_dir
-
     t = TableFolder(spark, tables)
     target = target or new_work_dir(spark, "documents")
     export_to_document_store(t.ratings, t.published_lists, target)
     counts = [
-        spark.read.json(f"{target}/{name}").agg(F.count("*").alias("documents")).select(
-            F.lit(name).alias("doc_type"), "documents"
-        )
+        spark.read.text(f"{target}/{name}").agg(F.count("*").alias("documents")).select(F.lit(name).alias("doc_type"), "documents")
         for name in ("Rating", "User")
     ]
     return counts[0].unionByName(counts[1])

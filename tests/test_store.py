@@ -118,3 +118,20 @@ def test_text_files_round_trip_through_a_reload(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert report.rows == 600 and report.malformed == 0
     assert got == rows
+
+
+def test_exported_documents_keep_nulls_and_are_not_doubled(spark, tmp_path):
+    import json
+
+    from pyspark.errors import AnalysisException
+
+    from ratingkit.plans.imports import export_to_document_store
+
+    ratings = spark.createDataFrame([(1, 2, 3, None, 5)], schemas.RATING)
+    lists_df = spark.createDataFrame([(1, "4,5"), (2, "")], schemas.PUBLISHED_LIST)
+    export_to_document_store(ratings, lists_df, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        export_to_document_store(ratings, lists_df, str(tmp_path / "out"))
+    found = {name: [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out" / name)).collect()] for name in ("Rating", "User")}
+    assert found["Rating"] == [{"index": 1, "userid": 2, "itemid": 3, "rating": None, "timestamp": 5}]
+    assert sorted(found["User"], key=lambda d: d["userid"]) == [{"userid": 1, "itemids": [4, 5]}, {"userid": 2, "itemids": []}]
