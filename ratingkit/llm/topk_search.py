@@ -2,10 +2,11 @@
 
 Every dimension of a query is a term. A shard of candidates bounds what each
 term can add to a score. The terms with the smallest bounds, which together
-can't lift a candidate into the result, are non-essential: candidates come
-from the postings of the others, and the non-essential terms are probed, best
-first, only for candidates that can still compete. Shards keep their own best
-matches, which are merged per query.
+can't lift a candidate into the result, are non-essential: candidates are scored
+by the others first, and the non-essential terms are added only for those that can
+still compete. The vectors are dense, so a term has nearly all candidates, and
+scores come from matrix products instead of posting lists. Shards keep their own
+best matches, which are merged per query.
 """
 
 from __future__ import annotations
