@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, stored=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sources are cut or repeated to their target weights."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, stored=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,8 +36,20 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, purpose: str) -> DataFrame:
-    """``df``, staged, with a unique ``__row`` (BIGINT) that later reads of it agree on."""
+def numbered(df: DataFrame, purpose: str, stored: bool = False) -> DataFrame:
+    """``df`` with a unique ``__row`` that later reads of it agree on.
+
+    ``stored`` promises rows as they were read from Parquet files, or some of
+    them; file and position then name each row. Other rows are numbered in a
+    written copy.
+    """
+    if stored:
+        try:
+            place = df.metadataColumn("_metadata")
+        except AnalysisException:  # not read from files after all
+            pass
+        else:
+            return df.withColumn("__row", F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at")))
     return staged(df.withColumn("__row", F.monotonically_increasing_id()), purpose)
 
 

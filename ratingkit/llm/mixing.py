@@ -254,7 +254,9 @@ def mixed_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
     )
 
 
-def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", stored: bool = False, **options
+) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
     Each row holds one unbroken stretch of a document's words, so no sentence
@@ -262,8 +264,10 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     gives, for each repeat, the stretches that are taken at least that often; a
     text taken whole is unchanged. Documents that the mix doesn't take are
     absent. Rows with a null or repeated doc_id each count as a document.
+    ``stored`` tells that ``docs`` is a table just read from Parquet, which
+    saves a copy of it.
     """
-    rows = numbered(docs, "mix-rows")
+    rows = numbered(docs, "mix-rows", stored)
     plan = plan_mix(rows, doc_id, text, source, row="__row", **options).where("taken > 0").select("__row", F.col("stretches").alias("__taken"))
     passes = F.array_distinct(F.transform("__taken", lambda x: x["pass"]))
     rows = rows.join(plan, "__row").withColumn(

@@ -189,14 +189,15 @@ def with_near_duplicate_groups(
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", stored: bool = False) -> DataFrame:
     """``docs`` less all but one row of each near-duplicate group: the one with the smallest doc_id.
 
     Rows count one by one, so repeats of a row go as well, and a text stays if
     only another one with its doc_id is a duplicate. A row without doc_id
-    stays if no row of its group has one; among equals the first row stays.
+    stays if no row of its group has one; among equals one row stays. ``stored``
+    tells that ``docs`` is a table just read from Parquet, which saves a copy of it.
     """
-    rows = numbered(docs, "near-duplicate-rows")
+    rows = numbered(docs, "near-duplicate-rows", stored)
     key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("__row").alias("row"))
     groups = with_near_duplicate_groups(rows.select(key.alias("__key"), text), "__key", text)
     kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("__row"))

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 import pytest
 
+from ratingkit.config import checkpoint_root
+from ratingkit.llm.frames import numbered
+from ratingkit.llm.mixing import mix_documents
+from ratingkit.llm.near_duplicates import without_near_duplicates
+
 SCHEMA = "doc_id long, text string, lang string, source string, toxic string, items int, label int, `a.b` string, __odds double"
 
 
@@ -42,3 +49,21 @@ def test_documents_keep_their_columns_through_all_stages(spark, tmp_path, docs):
 
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [])).count() == 0
+
+
+def test_stored_rows_need_no_copy(spark, tmp_path, docs):
+    spark.createDataFrame(docs + docs[:20], SCHEMA).repartition(3).write.parquet(f"{tmp_path}/docs")
+    table = spark.read.parquet(f"{tmp_path}/docs")
+    rows = numbered(table, "unused", stored=True)
+    assert rows.select("__row").distinct().count() == len(docs) + 20
+    # A second read that skips rows and columns names the others alike.
+    some = numbered(table.where("items > 90"), "unused", stored=True).select("__row", "items")
+    assert some.exceptAll(rows.where("items > 90").select("__row", "items")).isEmpty()
+    assert not list(Path(checkpoint_root(spark).removeprefix("file:")).glob("ratingkit/unused-*"))
+    # Rows that come from no file are numbered in a copy.
+    assert numbered(spark.range(9).toDF("id"), "made", stored=True).select("__row").distinct().count() == 9
+
+    kept = [Counter(r.text for r in without_near_duplicates(table, stored=s).collect()) for s in (True, False)]
+    assert kept[0] == kept[1]
+    words = [sum(len((r.text or "").split()) for r in mix_documents(table, stored=s).collect()) for s in (True, False)]
+    assert words[0] == words[1]
