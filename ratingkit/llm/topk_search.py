@@ -3,8 +3,8 @@
 Every dimension of a query is a term. A shard of candidates bounds what each
 term can add to a score. The terms with the smallest bounds, which together
 can't lift a candidate into the result, are non-essential: candidates are scored
-by the others first, and the non-essential terms are added only for those that can
-still compete. The vectors are dense, so a term has nearly all candidates, and
+by the others first, and the non-essential terms are added a few at a time, only for
+those that can still compete. The vectors are dense, so a term has nearly all candidates, and
 scores come from matrix products instead of posting lists. Shards keep their own
 best matches, which are merged per query.
 """
@@ -23,6 +23,9 @@ BLOCK_ROWS = 4_096
 #: Candidates scored before the bar that later ones must reach is raised.
 _STEP_ROWS = 2_048
 
+#: Non-essential terms added before candidates are dropped again.
+_PROBED_TERMS = 4
+
 _OUT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -108,7 +111,15 @@ def max_score(
             # All terms were essential, so these are scores: the k-th best sets the first bar.
             bar = np.partition(partial, -k, axis=1)[:, -k]
         q, c = np.nonzero((partial + rest[:, None] >= bar[:, None]) & ~own)
-        score = partial[q, c] + np.einsum("ij,ij->i", np.where(essential, 0, queries)[q], part[c])
+        score = partial[q, c]
+        # The other terms follow from the largest bound on, a few at a time, while a candidate can still reach the bar.
+        for done in range(0, int(idle.max(initial=0)), _PROBED_TERMS):
+            places = idle[q, None] - 1 - np.arange(done, done + _PROBED_TERMS)
+            terms = order[q[:, None], np.maximum(places, 0)]
+            score = score + (queries[q[:, None], terms] * part[c[:, None], terms] * (places >= 0)).sum(axis=1, dtype=kind)
+            unseen = places[:, -1] - 1
+            good = score + np.where(unseen >= 0, sums[q, np.maximum(unseen, 0)], 0) >= bar[q]
+            q, c, score = q[good], c[good], score[good]
         good = score >= bar[q]
         rows, columns, scores = (np.concatenate(x) for x in ((rows, q[good]), (columns, c[good] + at), (scores, score[good])))
         best = np.lexsort((ids[columns], -scores, rows))
