@@ -7,6 +7,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from ratingkit import schemas
 from ratingkit.operators import newusers, topn
@@ -82,3 +83,20 @@ def test_backtest_trains_on_earlier_years_only(spark, tmp_path):
     assert (row.year, row.training_rows, row.test_rows, row.scored_rows) == (2022, 36, 3, 2)
     assert row.baseline_rmse == pytest.approx(2.0)
     assert row.test_rmse < 1.0 and row.improvement > 50
+
+
+def test_backtest_shares_its_blocks_among_the_years(spark, tmp_path, monkeypatch):
+    """Made-up ratings of four years, each with as many as all before it."""
+    years = [2020, 2021, 2022, 2022, 2023, 2023, 2023, 2023]
+    rows = [(1, u, i, 1 + (u + i) % 5, int(dt.datetime(y, 6, 1, tzinfo=dt.timezone.utc).timestamp())) for y in years for u in range(4) for i in range(4)]
+    _write(spark, tmp_path, "ratings", rows)
+    asked, fit = {}, ALS.fit
+
+    def counted(als, triples):
+        asked[triples.count()] = als.getNumUserBlocks(), als.getNumItemBlocks()
+        return fit(als, triples)
+
+    monkeypatch.setattr(ALS, "fit", counted)
+    found = training.backtest_by_year(spark, str(tmp_path), blocks=7).collect()
+    assert [(r.year, r.training_rows) for r in found] == [(2021, 16), (2022, 32), (2023, 64)]
+    assert asked == {16: (1, 1), 32: (2, 2), 64: (4, 4)}
