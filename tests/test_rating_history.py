@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratingkit import schemas
@@ -51,6 +53,17 @@ def test_items_rated_together_equal_brute_force(spark, rows, block_items, part_u
         assert got[item] == [(other, n, -share) for share, other, n in sorted(pairs)[:10]]
 
 
+def test_items_rated_together_count_only_pairs_with_a_common_rater():
+    """Items in twos with a rater of their own, and one user who rated them all: 4,000 items, but not 16 million pairs."""
+    items = np.arange(4_000, dtype=np.int32)
+    users, rated = np.append(items // 2 + 10, np.ones_like(items)), np.append(items, items)
+    side = together._block(pa.table({"users": [users.tobytes()], "items": [rated.tobytes()]}), [1])
+    counted = list(together._counted(side, side, 3, 1_000))
+    assert sum(len(rows) for rows, *_ in counted) < 8 * len(items)
+    ids, others, shared, overlap = (np.concatenate(c) for c in zip(*(together._best(side, side, *c, 3) for c in counted)))
+    assert list(zip(others[ids == 7], shared[ids == 7], overlap[ids == 7])) == [(6, 2, 1.0), (0, 1, 1 / 3), (1, 1, 1 / 3)]
+
+
 def test_items_without_common_raters_have_no_partners(spark):
     for rows in ([], [(1, 1, 1, 5, 0), (1, 2, 2, 5, 0)]):
         assert together.rated_together(spark.createDataFrame(rows, schemas.RATING)).count() == 0
